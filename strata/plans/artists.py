@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.jsonparse import with_parsed
 from strata.operators.guards import check_not_empty as _count_report
 from strata.operators.rowids import assign_row_ids
 from strata.session import work_dir
@@ -39,8 +40,7 @@ DEFAULTS = {"artist_name": MISSING_TEXT, "genre": MISSING_TEXT, "popularity": 0,
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Responses with ``items`` parsed (null unless the body is a JSON object with an items array)."""
-    body = F.from_json("body", BODY, JSON_OPTIONS)
-    return (responses.withColumn("_b", body)
+    return (with_parsed(responses, F.col("body"), BODY, JSON_OPTIONS, "_b")
             .withColumn("items", F.when(F.col("_b._corrupt").isNull(), F.col("_b.items")))
             .drop("_b"))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.isotime import iso_utc
+from strata.functions.jsonparse import with_parsed
 from strata.operators.rowids import assign_row_ids
 from strata.session import checkpoint_root, work_dir
 from strata.sources.files import read_table
@@ -72,7 +73,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     j = F.col("j")
     e, o, d, org = j["event"], j["on"], j["data"], j["organization_id"]
     loc = d["location"]
-    parsed = lines.withColumn("j", F.from_json("value", ENVELOPE, JSON_OPTIONS))
+    parsed = with_parsed(lines, F.col("value"), ENVELOPE, JSON_OPTIONS, "j")
     is_object = j.isNotNull() & j["_corrupt"].isNull()
     to_positions = (o == "vehicle") & ~e.isin("register", "deregister")
     to_periods = o == "operating_period"

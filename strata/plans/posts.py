@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.jsonparse import with_parsed
 from strata.plans.words import UNICODE_SEPARATORS
 from strata.sources.files import read_table
 
@@ -38,8 +39,7 @@ def is_blank(value: Column) -> Column:
 
 def parse_posts(lines: DataFrame) -> DataFrame:
     """Valid post lines with ``post_id``, ``text`` and ``author_id`` added."""
-    p = F.from_json(trimmed(F.col("value")), POST, JSON_OPTIONS)
-    return (lines.withColumn("_p", p)
+    return (with_parsed(lines, trimmed(F.col("value")), POST, JSON_OPTIONS, "_p")
             .filter(~is_blank(F.col("value")) & F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
                     & F.col("_p.data.id").isNotNull())
             .withColumn("post_id", F.col("_p.data.id"))
