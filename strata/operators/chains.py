@@ -13,7 +13,7 @@ from strata.session import checkpoint_root
 def follow_chains(nodes: DataFrame, starts: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Walk from every start along ``succ`` until a missing or already visited node.
 
-    ``nodes`` has ``id, succ, weight`` (``succ`` null at a chain's end);
+    ``nodes`` has ``id, succ, weight`` (``succ`` null, or not a node, at a chain's end);
     ``starts`` has ``id``.  Returns per start: ``steps`` (nodes visited, start
     included), ``total`` (sum of their weights) and ``last`` (the final node).
     Every live walk advances one node per iteration through a join with
@@ -23,7 +23,9 @@ def follow_chains(nodes: DataFrame, starts: DataFrame, max_steps: int | None = N
     checkpointed to keep plans short.
     """
     checkpoint_root(nodes.sparkSession)
-    succ = nodes.select(F.col("id").alias("cur"), "succ")
+    known = nodes.select(F.col("id").alias("succ"), F.lit(True).alias("_known"))
+    succ = (nodes.select(F.col("id").alias("cur"), "succ").join(known, "succ", "left")
+            .select("cur", F.when(F.col("_known"), F.col("succ")).alias("succ")))
     weight = nodes.select(F.col("id").alias("succ"), F.col("weight").alias("w"))
     live = (starts.join(nodes, "id")
             .select(F.col("id").alias("start"), F.col("id").alias("cur"), F.array("id").alias("seen"),
