@@ -28,6 +28,7 @@ from strata.functions.jsonparse import with_parsed
 from strata.operators.rowids import assign_row_ids
 from strata.session import checkpoint_root, work_dir
 from strata.sources.files import read_table
+from strata.sources.sinks import sink_raw_archive
 
 # The target's domains: event verbs, entity types, and column widths.
 EVENTS = ["create", "update", "delete", "register", "deregister"]
@@ -258,7 +259,8 @@ def load_summary(classified: DataFrame, old_cursor: str | None) -> DataFrame:
 def write_outputs(classified: DataFrame, sink_root: str, batch_key: str) -> None:
     """Write the five outputs of one batch under partition ``load_key = batch_key``.
 
-    Each output replaces only its own ``load_key`` partition, so writing the
+    The archive keeps the raw lines under ``source_key``.  Each output
+    replaces only its own ``load_key`` partition, so writing the
     same batch again after a failure leaves exactly one copy.
     """
     tables = {
@@ -266,8 +268,9 @@ def write_outputs(classified: DataFrame, sink_root: str, batch_key: str) -> None
         "periods": periods_of(classified, keep=("file_key", "line_no")),
         "lifecycle": lifecycle_of(classified, keep=("file_key", "line_no")),
         "rejects": rejects_of(classified),
-        "archive": classified.select("file_key", "line_no", "value"),
     }
+    sink_raw_archive(classified.select("file_key", "line_no", "value"), f"{sink_root}/archive",
+                     batch_key=batch_key)
     for name, df in tables.items():
         (df.withColumn("load_key", F.lit(batch_key))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -38,7 +38,7 @@ def _output_schemas(spark: SparkSession) -> dict:
         "periods": fleet.periods_of(classified, keep=keep),
         "lifecycle": fleet.lifecycle_of(classified, keep=keep),
         "rejects": fleet.rejects_of(classified),
-        "archive": classified.select("file_key", "line_no", "value"),
+        "archive": classified.select(F.col("file_key").alias("source_key"), "line_no", "value"),
     }
     return {name: df.withColumn("load_key", F.lit("")).schema for name, df in frames.items()}
 
@@ -64,7 +64,7 @@ def stream_fleet_ingest(lines: DataFrame, checkpoint: str, sink_root: str) -> Da
     run_available(query)
     schemas = _output_schemas(spark)
     tables = {name: spark.read.schema(schemas[name]).parquet(f"{sink_root}/{name}") for name in fleet.OUTPUTS}
-    cursor = tables["archive"].agg(F.max("file_key")).scalar()
+    cursor = tables["archive"].agg(F.max("source_key")).scalar()
     counts = [tables[name].agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"))
               for name in fleet.OUTPUTS]
     return reduce(DataFrame.unionByName, counts).withColumn("cursor", cursor)

@@ -125,7 +125,7 @@ def test_incremental_load_rerun_and_cursor(spark, lines, scratch):
     third = summary(FL.fleet_load(lines.unionByName(late), sink))
     assert third["archive"] == (2, "data/c.jsonl")
     stored = spark.read.parquet(f"{sink}/archive")
-    assert stored.count() == 15 and stored.filter(F.col("file_key") == "data/0-late.jsonl").count() == 0
+    assert stored.count() == 15 and stored.filter(F.col("source_key") == "data/0-late.jsonl").count() == 0
     assert spark.read.parquet(f"{sink}/positions").count() == 3
 
 
