@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import bounded_broadcast
+from strata.session import checkpoint_root
 
 # Rows of one key handled by one task on each side of the pair join.  A key
 # with n rows is cut into ceil(n / ROWS_PER_SIDE) slices per side and each
@@ -16,6 +17,12 @@ from strata.operators.joins import bounded_broadcast
 ROWS_PER_SIDE = 16_384
 
 
+def shuffle_parts(spark) -> int:
+    """The session's shuffle partition count (the default parallelism if it is not a number)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def keyed_pairs(rows: DataFrame, key: str, columns: Sequence[str], rows_per_side: int = ROWS_PER_SIDE
                 ) -> DataFrame:
     """Every ordered pair of rows with the same ``key``, as ``key, <col>_1..., <col>_2...``.
@@ -26,8 +33,16 @@ def keyed_pairs(rows: DataFrame, key: str, columns: Sequence[str], rows_per_side
     (key, left slice, right slice), so every pair is formed exactly once and
     the key's quadratic work is spread over s^2 tasks.  The per-key sizes are
     a pre-aggregated table with at most one row per rows_per_side input rows.
+
+    The input is computed once and written to the checkpoint folder, since
+    the key sizes and both sides of the join read it.  Both sides are hash
+    partitioned explicitly into ``spark.sql.shuffle.partitions`` parts:
+    adaptive execution sizes partitions by a join's input, and would merge
+    them into a few tasks although the join emits quadratically more rows.
     """
     cols = list(columns)
+    checkpoint_root(rows.sparkSession)
+    rows = rows.select(key, *cols).checkpoint(eager=True)
     sizes = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
              .filter(F.col("_n") > rows_per_side)
              .select(key, F.ceil(F.col("_n") / rows_per_side).cast("int").alias("_s")))
@@ -40,4 +55,8 @@ def keyed_pairs(rows: DataFrame, key: str, columns: Sequence[str], rows_per_side
                          *[F.col(c).alias(f"{c}_1") for c in cols])
     right = tagged.select(key, every.alias("_a"), F.col("_h").alias("_b"),
                           *[F.col(c).alias(f"{c}_2") for c in cols])
+    parts = shuffle_parts(rows.sparkSession)
+    left = left.repartition(parts, key, "_a", "_b")
+    right = right.repartition(parts, key, "_a", "_b")
     return left.join(right, [key, "_a", "_b"]).drop("_a", "_b")
+
