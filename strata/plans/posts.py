@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.jsonparse import with_parsed
+from strata.operators.spread import spread
 from strata.plans.words import UNICODE_SEPARATORS
 from strata.sources.files import read_table
 
@@ -50,7 +51,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
 
 def text_word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
     """Unicode lower-case, split on non-word runs, drop empty words, count."""
-    return (texts.select(F.explode(F.split(F.lower(F.col(column)), UNICODE_SEPARATORS)).alias("word"))
+    return (spread(texts).select(F.explode(F.split(F.lower(F.col(column)), UNICODE_SEPARATORS)).alias("word"))
             .filter(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.spread import spread
 from strata.sources.files import read_table
 
 # Runs of characters that are not ASCII letters, digits or underscore.
@@ -21,7 +22,7 @@ def words(text, separators: str):
 
 def word_count_ascii(lines: DataFrame, column: str = "value", keep_empty: bool = False) -> DataFrame:
     """Split on ASCII non-word runs, lower-case, count; empty pieces dropped unless kept."""
-    pieces = (lines.select(words(F.col(column), ASCII_SEPARATORS).alias("piece"))
+    pieces = (spread(lines).select(words(F.col(column), ASCII_SEPARATORS).alias("piece"))
               .select(F.lower("piece").alias("word")))
     if not keep_empty:
         pieces = pieces.filter(F.col("word") != "")
@@ -34,7 +35,7 @@ def word_count_unicode(lines: DataFrame, column: str = "value") -> DataFrame:
     Each counted word's label then loses its non-ASCII characters; counts are
     not merged, so two words can end with one label.  Empty labels are dropped.
     """
-    counts = (lines.select(words(F.lower(F.col(column)), UNICODE_SEPARATORS).alias("word"))
+    counts = (spread(lines).select(words(F.lower(F.col(column)), UNICODE_SEPARATORS).alias("word"))
               .filter(F.col("word") != "")
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     return (counts.select(F.regexp_replace("word", NON_ASCII, "").alias("word"), "count")
