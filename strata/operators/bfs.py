@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.skew import shuffle_parts
 from strata.session import checkpoint_root
 
 
@@ -19,12 +20,15 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int, stop_at: int | Non
     of a level never contains the plans of the levels before it.  The loop
     ends at ``max_depth``, at an empty frontier, or once ``stop_at`` is reached.
     Duplicate edges do not change distances, so the adjacency is deduplicated
-    once and kept in memory for all levels.
+    once, hash partitioned by source vertex and kept for all levels; each
+    level then moves only the frontier to the adjacency's partitions.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
     adjacency = (edges.filter(F.col(dst).isNotNull())
                  .select(F.col(src).alias("_from"), F.col(dst).alias("id"))
                  .distinct()
+                 .repartition(shuffle_parts(spark), "_from")
                  .persist())
     start = edges.sparkSession.range(1).select(F.lit(source).cast("bigint").alias("id"))
     levels = [start]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,12 +83,20 @@ def rule_matches(posts: DataFrame, rules: DataFrame) -> DataFrame:
             .select("line_id", "post_id", "rule_id"))
 
 
-def stream_rule_filter(lines: DataFrame, rules: DataFrame, removed: DataFrame, checkpoint: str,
-                       output: str) -> DataFrame:
-    """Posts matching at least one active rule, one row per post line and rule."""
-    active = active_rules(rules, removed)
+def stream_rule_filter(lines: DataFrame, rules: DataFrame | Callable[[], DataFrame],
+                       removed: DataFrame | Callable[[], DataFrame], checkpoint: str, output: str) -> DataFrame:
+    """Posts matching at least one active rule, one row per post line and rule.
+
+    ``rules`` (``rule_id, value``) and ``removed`` (``rule_id``) may be
+    functions returning the current tables; they are then read again for
+    every micro-batch, so rules added or removed while the stream runs apply
+    from the next batch on.
+    """
+    def current(table):
+        return table() if callable(table) else table
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        active = active_rules(current(rules), current(removed))
         write_batch(rule_matches(parse_posts(batch), active), output, batch_id)
 
     query = (lines.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
