@@ -202,8 +202,7 @@ def trip_distance_median_approx(trips: DataFrame, min_year: int = 2023, accuracy
     return (_from_year(trips, min_year)
             .groupBy(_pickup_month().alias("month"))
             .agg(F.count("trip_distance").alias("n_trips"),
-                 F.percentile_approx("trip_distance", 0.5, accuracy).alias("median_distance"))
-            .filter(F.col("n_trips") > 0))
+                 F.percentile_approx("trip_distance", 0.5, accuracy).alias("median_distance")))
 
 
 def trip_distinct_routes_approx(trips: DataFrame, year: int = 2023, rsd: float = 0.01) -> DataFrame:

@@ -145,3 +145,28 @@ def test_year_filter_reaches_the_scan(spark, sf001):
 def test_zone_dimension_is_broadcast_after_aggregation(spark, sf001):
     plan = T.trip_top_boroughs_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_median_rank_within_tolerance_and_routes_estimate(spark, sf001):
+    from pyspark.sql import functions as F
+    trips = T._trips(spark, sf001)
+    kept = trips.filter(F.col("tpep_pickup_datetime") >= F.lit("2023-01-01").cast("timestamp_ntz"))
+    rows = kept.select(F.month("tpep_pickup_datetime").alias("m"), "trip_distance").collect()
+    by_month = {}
+    for m, d in rows:
+        by_month.setdefault(m, []).append(d)
+    for r in T.trip_distance_median_approx(trips).collect():
+        values = sorted(v for v in by_month[r.month] if v is not None)
+        assert r.n_trips == len(values)
+        below = sum(v < r.median_distance for v in values)
+        at_most = sum(v <= r.median_distance for v in values)
+        middle = len(values) / 2
+        assert below - 0.01 * len(values) <= middle <= at_most + 0.01 * len(values)
+    exact = {r.m: (r.n, r.routes) for r in
+             trips.filter(F.year("tpep_pickup_datetime") == 2023)
+             .groupBy(F.month("tpep_pickup_datetime").alias("m"))
+             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("PULocationID", "DOLocationID").alias("routes"))
+             .collect()}
+    for r in T.trip_distinct_routes_approx(trips).collect():
+        n, routes = exact[r.month]
+        assert r.trips == n and abs(r.routes - routes) <= 0.05 * routes
