@@ -281,7 +281,8 @@ def fleet_load(lines: DataFrame, sink_root: str) -> DataFrame:
     """One incremental run over ``lines`` (``file_key, line_no, value``) into ``sink_root``.
 
     Reads only files whose key sorts after the stored cursor, writes the five
-    outputs, then stores the new cursor.  The key range of a batch is recorded
+    outputs, then stores the new cursor.  Cursors and batch ranges are
+    appended to small logs whose greatest key is the current value.  The key range of a batch is recorded
     before any write; if a run fails part-way, the next run redoes exactly
     that range (its writes replace the partial ones) before taking new files.
     Returns one row per output with the rows written and the cursor.
@@ -298,9 +299,9 @@ def fleet_load(lines: DataFrame, sink_root: str) -> DataFrame:
         return load_summary(classified, stored)
     batch_range = classified.agg(F.max("file_key").alias("cursor"))
     batch_key = batch_range.first()[0]
-    batch_range.write.mode("overwrite").parquet(f"{sink_root}/_pending")
+    batch_range.write.mode("append").parquet(f"{sink_root}/_pending")
     write_outputs(classified, sink_root, batch_key)
-    batch_range.write.mode("overwrite").parquet(f"{sink_root}/_cursor")
+    batch_range.write.mode("append").parquet(f"{sink_root}/_cursor")
     return load_summary(classified, stored)
 
 

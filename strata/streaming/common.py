@@ -29,6 +29,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
      .partitionBy("batch_id").format(fmt).save(path))
 
 
+def latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest ``batch_id`` partition under ``path``.
+
+    Complete-mode results are written once per batch; the newest batch holds
+    the current answer.
+    """
+    table = spark.read.parquet(path)
+    return table.filter(F.col("batch_id") == table.agg(F.max("batch_id")).scalar()).drop("batch_id")
+
+
 def run_available(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

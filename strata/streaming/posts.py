@@ -11,7 +11,7 @@ from strata.operators.joins import bounded_broadcast
 from strata.plans.posts import is_blank, parse_posts, text_word_counts
 from strata.session import work_dir
 from strata.sources.schemas import POST_LINES
-from strata.streaming.common import file_stream, run_available, write_batch
+from strata.streaming.common import file_stream, latest_batch, run_available, write_batch
 
 # Keyword rules of the sample job: (rule id, rule text), and the ids removed.
 SAMPLE_RULES = [("1", "dalan el"), ("2", "#rin"), ("3", "zu ner"), ("4", "ven"), ("5", "mitor ka")]
@@ -112,12 +112,12 @@ def stream_post_word_count(lines: DataFrame, checkpoint: str, output: str) -> Da
     counts = text_word_counts(posts)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        write_batch(batch, output, batch_id)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(emit)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
-    return lines.sparkSession.read.parquet(output).select("word", "count")
+    return latest_batch(lines.sparkSession, output).select("word", "count")
 
 
 def _post_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,14 @@ from strata.functions.timeparts import year_start
 from strata.operators.topn import top_n_per_group
 from strata.session import work_dir
 from strata.sources.schemas import TRIPS
-from strata.streaming.common import file_stream, run_available
+from strata.streaming.common import file_stream, latest_batch, run_available, write_batch
 
 
 def stream_trip_peak_hours(trips: DataFrame, checkpoint: str, output: str, min_year: int = 2023,
                            n: int = 5) -> DataFrame:
     """Counts per (pickup month, hour) kept in streaming state; after every batch
-    the complete dense-ranked top-n result replaces ``output``.
+    the complete dense-ranked top-n result is written to ``output`` under the
+    batch's id, and the latest batch is the current answer.
 
     The state holds one counter per (month, hour), so it stays small however
     much data arrives; the checkpoint makes a restart continue with the
@@ -27,12 +28,12 @@ def stream_trip_peak_hours(trips: DataFrame, checkpoint: str, output: str, min_y
               .agg(F.count(F.lit(1)).alias("count")))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        top_n_per_group(batch, ["month"], "count", n, "dense").write.mode("overwrite").parquet(output)
+        write_batch(top_n_per_group(batch, ["month"], "count", n, "dense"), output, batch_id)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(emit)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
-    return trips.sparkSession.read.parquet(output).select("month", "hour", "count", "rank")
+    return latest_batch(trips.sparkSession, output).select("month", "hour", "count", "rank")
 
 
 def stream_trip_peak_hours_job(spark: SparkSession, root: str) -> DataFrame:

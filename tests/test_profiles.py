@@ -32,6 +32,7 @@ def model(rows):
 
 
 def test_golden_client_session(spark):
+    # Made-up user record for the test.
     rows = [(1, "create", "1", "Ann", "a@x", 25), (2, "get", "1", None, None, None), (3, "update", "1", "Ann", "a@x", 20)]
     got = {r.seq: (r.status, r.age) for r in P.profile_outcomes(requests(spark, rows)).collect()}
     assert got == {1: ("SUCCESS", 25), 2: ("SUCCESS", 25), 3: ("SUCCESS", 20)}
