@@ -213,6 +213,30 @@ def trip_distinct_routes_approx(trips: DataFrame, year: int = 2023, rsd: float =
                  F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("routes")))
 
 
+# Payment types as the trip records code them; any other code is "other".
+PAYMENT_LABELS = {1: "card", 2: "cash"}
+
+
+def trip_payment_mix(trips: DataFrame, year: int = 2023) -> DataFrame:
+    """Trips per pickup month of ``year`` and payment kind, with the kind's share of the month.
+
+    Kinds: card (1), cash (2), other (any other code), unknown (no code).
+    The month totals are a second aggregate over the per-kind counts, joined
+    back on the month, so no window spans the fact rows.
+    """
+    code = F.col("payment_type")
+    kind = F.when(code.isNull(), "unknown")
+    for value, label in PAYMENT_LABELS.items():
+        kind = kind.when(code == value, label)
+    kind = kind.otherwise("other")
+    counts = (_in_year(trips, year)
+              .groupBy(_pickup_month().alias("month"), kind.alias("payment"))
+              .agg(F.count(F.lit(1)).alias("trips")))
+    totals = counts.groupBy("month").agg(F.sum("trips").alias("_total"))
+    return (counts.join(totals, "month")
+            .select("month", "payment", "trips", (F.col("trips") / F.col("_total")).alias("share")))
+
+
 # Jobs over a folder of tables --------------------------------------------------
 
 def _trips(spark: SparkSession, root: str) -> DataFrame:
@@ -279,6 +303,10 @@ def trip_resent_records_job(spark: SparkSession, root: str) -> DataFrame:
     return trip_resent_records(_trips(spark, root))
 
 
+def trip_payment_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return trip_payment_mix(_trips(spark, root))
+
+
 def trip_distance_median_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return trip_distance_median_approx(_trips(spark, root))
 
@@ -393,6 +421,16 @@ FROM trips t LEFT JOIN zones p ON p.LocationID = t.PULocationID LEFT JOIN zones
 WHERE year(t.tpep_pickup_datetime) = 2023 GROUP BY 1, 2, 3
 """
 
+TRIP_PAYMENT_MIX_SQL = """
+WITH c AS (
+  SELECT CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+         CASE WHEN payment_type IS NULL THEN 'unknown' WHEN payment_type = 1 THEN 'card'
+              WHEN payment_type = 2 THEN 'cash' ELSE 'other' END AS payment,
+         count(*) AS trips
+  FROM trips WHERE year(tpep_pickup_datetime) = 2023 GROUP BY 1, 2)
+SELECT month, payment, trips, trips / sum(trips) OVER (PARTITION BY month) AS share FROM c
+"""
+
 TRIP_RESENT_RECORDS_SQL = """
 SELECT trip_id, count(*) AS copies FROM trips GROUP BY 1 HAVING count(*) > 1
 """

@@ -38,6 +38,19 @@ def station_mean_truncated(readings: DataFrame) -> DataFrame:
                  .alias("mean_value")))
 
 
+def station_daily_range(readings: DataFrame, high: str = "TMAX", low: str = "TMIN") -> DataFrame:
+    """Per station and day with both a high and a low reading: the highest high,
+    the lowest low and their difference, in the readings' units (measure codes
+    matched exactly; null values skipped)."""
+    kinds = readings.filter(F.col("measure_type").isin(high, low) & F.col("temperature").isNotNull())
+    t = F.col("temperature").cast("double")
+    daily = (kinds.groupBy("station_id", "date")
+             .agg(F.max(F.when(F.col("measure_type") == high, t)).alias("high"),
+                  F.min(F.when(F.col("measure_type") == low, t)).alias("low")))
+    return (daily.filter(F.col("high").isNotNull() & F.col("low").isNotNull())
+            .withColumn("range", F.col("high") - F.col("low")))
+
+
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "readings")
 
@@ -54,6 +67,10 @@ def station_minimum_fahrenheit_job(spark: SparkSession, root: str) -> DataFrame:
     return station_minimum_fahrenheit(_readings(spark, root))
 
 
+def station_daily_range_job(spark: SparkSession, root: str) -> DataFrame:
+    return station_daily_range(_readings(spark, root))
+
+
 def station_mean_truncated_job(spark: SparkSession, root: str) -> DataFrame:
     return station_mean_truncated(_readings(spark, root))
 
@@ -78,3 +95,12 @@ SELECT station_id,
        CAST(trunc(sum(CAST(temperature AS DOUBLE)) / nullif(count(temperature), 0)) AS BIGINT) AS mean_value
 FROM readings GROUP BY 1
 """
+
+STATION_DAILY_RANGE_SQL = """
+WITH d AS (
+  SELECT station_id, date,
+         max(CASE WHEN measure_type = 'TMAX' THEN CAST(temperature AS DOUBLE) END) AS high,
+         min(CASE WHEN measure_type = 'TMIN' THEN CAST(temperature AS DOUBLE) END) AS low
+  FROM readings WHERE measure_type IN ('TMAX', 'TMIN') AND temperature IS NOT NULL GROUP BY 1, 2)
+SELECT station_id, date, high, low, high - low AS range FROM d WHERE high IS NOT NULL AND low IS NOT NULL
+"""

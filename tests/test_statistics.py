@@ -68,3 +68,12 @@ def test_word_counts(spark):
     uni = sorted(tuple(r) for r in X.word_count_unicode(lines).collect())
     assert ("caf", 1) in uni and ("cafe_1", 1) in uni and ("naive", 1) in uni and ("nave", 1) in uni
     assert ("t", 1) not in uni and ("t", 2) in uni
+
+
+def test_station_daily_range(spark):
+    readings = spark.createDataFrame(
+        [("s1", 1, "TMAX", 50.0), ("s1", 1, "TMAX", 70.0), ("s1", 1, "TMIN", -10.0), ("s1", 2, "TMAX", 5.0),
+         ("s1", 3, "TMIN", 1.0), ("s1", 3, "TMAX", None), ("s2", 1, "tmax", 9.0), ("s2", 1, "TMIN", 2.0)],
+        "station_id string, date int, measure_type string, temperature float")
+    got = [tuple(r) for r in W.station_daily_range(readings).collect()]
+    assert got == [("s1", 1, 70.0, -10.0, 80.0)]

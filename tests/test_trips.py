@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.functions.timeparts import time_parts
 from strata.operators.guards import EmptyInputError, require_rows
@@ -148,7 +149,6 @@ def test_zone_dimension_is_broadcast_after_aggregation(spark, sf001):
 
 
 def test_median_rank_within_tolerance_and_routes_estimate(spark, sf001):
-    from pyspark.sql import functions as F
     trips = T._trips(spark, sf001)
     kept = trips.filter(F.col("tpep_pickup_datetime") >= F.lit("2023-01-01").cast("timestamp_ntz"))
     rows = kept.select(F.month("tpep_pickup_datetime").alias("m"), "trip_distance").collect()
@@ -170,3 +170,11 @@ def test_median_rank_within_tolerance_and_routes_estimate(spark, sf001):
     for r in T.trip_distinct_routes_approx(trips).collect():
         n, routes = exact[r.month]
         assert r.trips == n and abs(r.routes - routes) <= 0.05 * routes
+
+
+def test_payment_mix_shares(spark):
+    rows = [(i, "2023-03-01 10:00:00", "2023-03-01 10:05:00", 1.0, 1, 1, 5.0) for i in range(4)]
+    df = make_trips(spark, rows).withColumn(
+        "payment_type", F.expr("CASE WHEN trip_id IN (0, 1) THEN 1 WHEN trip_id = 2 THEN 4 END"))
+    got = {r.payment: (r.trips, r.share) for r in T.trip_payment_mix(df).collect()}
+    assert got == {"card": (2, 0.5), "other": (1, 0.25), "unknown": (1, 0.25)}
