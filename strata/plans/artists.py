@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.jsonparse import with_parsed
-from strata.operators.guards import check_not_empty as _count_report
 from strata.operators.rowids import assign_row_ids
 from strata.session import work_dir
 from strata.sources.files import read_table

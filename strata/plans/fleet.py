@@ -79,7 +79,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     to_positions = (o == "vehicle") & ~e.isin("register", "deregister")
     to_periods = o == "operating_period"
     to_lifecycle = e != "update"
-    reason = (F.when(F.trim(F.col("value"), ) == "", "blank line")
+    reason = (F.when(F.regexp_replace(F.col("value"), r"^\s+|\s+$", "") == "", "blank line")
               .when(~F.coalesce(F.col("is_object"), F.lit(False)), "not a JSON object")
               .when(e.isNull() | ~e.isin(EVENTS), "unknown event")
               .when(o.isNull() | ~o.isin(ENTITIES), "unknown entity type")
