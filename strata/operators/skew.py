@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
 from strata.session import checkpoint_root
 
 # Rows of one key handled by one task on each side of the pair join.  A key
@@ -32,7 +31,9 @@ def keyed_pairs(rows: DataFrame, key: str, columns: Sequence[str], rows_per_side
     copied to all s slices on the right (and the reverse), keyed by
     (key, left slice, right slice), so every pair is formed exactly once and
     the key's quadratic work is spread over s^2 tasks.  The per-key sizes are
-    a pre-aggregated table with at most one row per rows_per_side input rows.
+    a pre-aggregated table with at most one row per rows_per_side input rows;
+    it is joined plainly, so adaptive execution broadcasts it from its
+    measured size without a separate counting pass.
 
     The input is computed once and written to the checkpoint folder, since
     the key sizes and both sides of the join read it.  Both sides are hash
@@ -47,7 +48,7 @@ def keyed_pairs(rows: DataFrame, key: str, columns: Sequence[str], rows_per_side
              .filter(F.col("_n") > rows_per_side)
              .select(key, F.ceil(F.col("_n") / rows_per_side).cast("int").alias("_s")))
     tagged = (rows.select(key, *cols)
-              .join(bounded_broadcast(sizes), key, "left")
+              .join(sizes, key, "left")
               .withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
               .withColumn("_h", F.pmod(F.xxhash64(*cols), F.col("_s")).cast("int")))
     every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))

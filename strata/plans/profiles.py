@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.asof import latest_before
-from strata.operators.joins import bounded_broadcast
 from strata.sources.files import read_table
 
 OK, NOT_FOUND, SUCCESS, UNIMPLEMENTED = "OK", "NOT_FOUND", "SUCCESS", "UNIMPLEMENTED"
@@ -40,7 +39,7 @@ def replay(requests: DataFrame) -> DataFrame:
     status = (F.when(F.col("op") == "create", SUCCESS)
               .when(F.col("op").isin("get", "update"), F.when(known, SUCCESS).otherwise(NOT_FOUND))
               .otherwise(UNIMPLEMENTED))
-    return (reqs.join(bounded_broadcast(first), "user_id", "left")
+    return (reqs.join(first, "user_id", "left")
             .withColumn("status", status)
             .withColumn("is_write", (F.col("op") == "create") | ((F.col("op") == "update") & known)))
 
