@@ -27,8 +27,8 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int, stop_at: int | Non
     checkpoint_root(spark)
     adjacency = (edges.filter(F.col(dst).isNotNull())
                  .select(F.col(src).alias("_from"), F.col(dst).alias("id"))
-                 .distinct()
                  .repartition(shuffle_parts(spark), "_from")
+                 .distinct()
                  .persist())
     start = edges.sparkSession.range(1).select(F.lit(source).cast("bigint").alias("id"))
     levels = [start]

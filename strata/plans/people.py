@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,20 @@ def people_age_histogram(people: DataFrame) -> DataFrame:
     return people.groupBy("age").agg(F.count(F.lit(1)).alias("count"))
 
 
-def people_age_band(people: DataFrame, low: int = 13, high: int = 19, view: str = "people") -> DataFrame:
-    """People with ``low <= age <= high``, selected by SQL text over a named temp view."""
-    people.createOrReplaceTempView(view)
-    return people.sparkSession.sql(
-        f"SELECT userID, name, age, friends FROM {view} WHERE age >= :low AND age <= :high",
-        args={"low": low, "high": high})
+def people_age_band(people: DataFrame, low: int = 13, high: int = 19) -> DataFrame:
+    """People with ``low <= age <= high``, selected by SQL text over a named temp view.
+
+    The view gets a fresh name and is dropped once the query is analysed, so
+    the session's own views are never replaced.
+    """
+    view = f"people_{uuid.uuid4().hex[:12]}"
+    people.createTempView(view)
+    try:
+        return people.sparkSession.sql(
+            f"SELECT userID, name, age, friends FROM {view} WHERE age >= :low AND age <= :high",
+            args={"low": low, "high": high})
+    finally:
+        people.sparkSession.catalog.dropTempView(view)
 
 
 def people_younger_than(people: DataFrame, age: int = 21) -> DataFrame:
