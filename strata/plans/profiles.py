@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.asof import latest_before
+from strata.session import checkpoint_root
 from strata.sources.files import read_table
 
 OK, NOT_FOUND, SUCCESS, UNIMPLEMENTED = "OK", "NOT_FOUND", "SUCCESS", "UNIMPLEMENTED"
@@ -60,8 +61,14 @@ def profile_lookup(keys: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def profile_outcomes(requests: DataFrame) -> DataFrame:
-    """Each request's status and the record it stored or read."""
-    replayed = replay(requests)
+    """Each request's status and the record it stored or read.
+
+    The replayed log is written once to the checkpoint folder: the as-of
+    lookup reads it several times (order range, in-bucket window, bucket
+    carry), and each read would otherwise scan and replay the log again.
+    """
+    checkpoint_root(requests.sparkSession)
+    replayed = replay(requests).checkpoint(eager=True)
     looked_up = latest_before(replayed, "user_id", "seq", "rec", "is_write", out="seen")
     ok = F.col("status") == SUCCESS
     record = (F.when(ok & F.col("op").isin("create", "update"), F.col("rec"))
