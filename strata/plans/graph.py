@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.bfs import bfs_distances, bfs_levels
+from strata.session import checkpoint_root
 from strata.sources.files import read_table
 
 
@@ -53,7 +54,13 @@ def graph_with_degree(degrees: DataFrame, degree: int = 1) -> DataFrame:
 
 
 def graph_least_connected(degrees: DataFrame, names: DataFrame) -> DataFrame:
-    """All named vertices at the minimum degree (the minimum is over all vertices)."""
+    """All named vertices at the minimum degree (the minimum is over all vertices).
+
+    The degrees are written once to the checkpoint folder, since both the
+    minimum and the filter read them.
+    """
+    checkpoint_root(degrees.sparkSession)
+    degrees = degrees.checkpoint(eager=True)
     lowest = degrees.agg(F.min("connections")).scalar()
     return (degrees.filter(F.col("connections") == lowest)
             .join(_names(names), "id").select("id", "connections", "name"))
