@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Reader options for JSON text: strict JSON (no single quotes, no NaN literals), and a line
+# that does not parse keeps its text in ``_corrupt`` instead of failing the job.
+STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 
 def with_parsed(df: DataFrame, column, schema: T.StructType, options: dict[str, str], alias: str) -> DataFrame:
     """``df`` plus ``alias``, the struct parsed from JSON text ``column``.

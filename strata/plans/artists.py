@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.jsonparse import with_parsed
+from strata.functions.jsonparse import STRICT_JSON, with_parsed
 from strata.operators.rowids import assign_row_ids
 from strata.session import work_dir
 from strata.sources.files import read_table
@@ -29,8 +29,7 @@ BODY = T.StructType([
     T.StructField("items", T.ArrayType(ITEM)),
     T.StructField("_corrupt", T.StringType()),
 ])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = STRICT_JSON
 
 # Filler for missing text, spelled as the stored artists table has always had it.
 MISSING_TEXT = "Undefinded"

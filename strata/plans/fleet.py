@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.isotime import iso_utc
-from strata.functions.jsonparse import with_parsed
+from strata.functions.jsonparse import STRICT_JSON, with_parsed
 from strata.operators.rowids import assign_row_ids
 from strata.session import checkpoint_root, work_dir
 from strata.sources.files import read_table
@@ -54,12 +54,7 @@ ENVELOPE = T.StructType([
     T.StructField("_corrupt", T.StringType()),
 ])
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+JSON_OPTIONS = STRICT_JSON
 
 OUTPUTS = ["positions", "periods", "lifecycle", "rejects", "archive"]
 

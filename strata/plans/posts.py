@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.jsonparse import with_parsed
+from strata.functions.jsonparse import STRICT_JSON, with_parsed
 from strata.operators.spread import spread
 from strata.plans.words import UNICODE_SEPARATORS
 from strata.sources.files import read_table
@@ -24,8 +24,7 @@ POST = T.StructType([
     ])),
     T.StructField("_corrupt", T.StringType()),
 ])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = STRICT_JSON
 # Leading or trailing white space, including carriage returns and tabs.
 EDGE_SPACE = r"^\s+|\s+$"
 

@@ -56,7 +56,12 @@ def apply_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def stream_profile_state(requests: DataFrame, checkpoint: str, output: str) -> DataFrame:
     """Per-request outcomes with each user's record and last applied seq kept in
-    streaming state (no expiry); outcomes are appended to ``output``."""
+    streaming state (no expiry); outcomes are appended to ``output``.
+
+    A user's requests are applied in seq order within each micro-batch, so the
+    rows one task holds for a user are bounded by the batch size; bound it with
+    the source's ``maxFilesPerTrigger`` when a few users dominate the log.
+    """
     outcomes = (requests.select("seq", "op", "user_id", "name", "email", "age")
                 .groupBy("user_id")
                 .applyInPandasWithState(apply_requests, OUTCOME, STATE, "append", GroupStateTimeout.NoTimeout))
@@ -70,5 +75,5 @@ def stream_profile_state(requests: DataFrame, checkpoint: str, output: str) -> D
 
 def stream_profile_state_job(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "stream_profile_state")
-    requests = file_stream(spark, root, PROFILE_REQUESTS, glob="profile_requests.parquet")
+    requests = file_stream(spark, root, PROFILE_REQUESTS, glob="profile_requests.parquet", max_files_per_trigger=1)
     return stream_profile_state(requests, f"{folder}/checkpoint", f"{folder}/outcomes")
