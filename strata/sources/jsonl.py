@@ -36,3 +36,34 @@ def list_after_cursor(spark: SparkSession, path: str, cursor: str | None, key_ro
     if cursor is not None:
         files = files.filter(F.col("source_key") > F.lit(cursor))
     return files
+
+
+def key_below(path_col, root: str):
+    """The part of a file path column below the folder ``root`` (its last component)."""
+    marker = "/" + root.rstrip("/").rsplit("/", 1)[-1] + "/"
+    return F.expr(f"substr({path_col}, instr({path_col}, '{marker}') + {len(marker)})")
+
+
+def split_file_lines(files: DataFrame, root: str) -> DataFrame:
+    """``file_key, line_no, value`` from whole-file rows (``value`` and ``_metadata``).
+
+    A file is split on newlines, so line numbers are exact and blank lines
+    are kept; the final newline does not make an extra line.
+    """
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    return (files.select(key_below("_metadata.file_path", root).alias("file_key"),
+                         F.posexplode(F.split(body, "\n")).alias("pos", "value"))
+            .select("file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
+
+
+def read_landed_lines(spark: SparkSession, landing: str, cursor: str | None = None) -> DataFrame:
+    """Lines of the files under ``landing`` whose key sorts strictly after ``cursor``.
+
+    The key filter is on the file path, so files at or before the cursor are
+    pruned from the listing and never opened.
+    """
+    files = (spark.read.format("text").option("wholetext", "true")
+             .option("recursiveFileLookup", "true").load(landing))
+    if cursor is not None:
+        files = files.filter(key_below("_metadata.file_path", landing) > F.lit(cursor))
+    return split_file_lines(files, landing)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import fleet
+from strata.sources.jsonl import split_file_lines
 from strata.streaming.common import run_available
 
 
@@ -21,12 +22,7 @@ def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int |
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
-    marker = "/" + landing.rstrip("/").rsplit("/", 1)[-1] + "/"
-    key = F.expr(f"substr(_metadata.file_path, instr(_metadata.file_path, '{marker}') + {len(marker)})")
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (files.select(key.alias("file_key"), F.posexplode(F.split(body, "\n")).alias("pos", "value"))
-            .select("file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
+    return split_file_lines(reader.load(landing), landing)
 
 
 def _output_schemas(spark: SparkSession) -> dict:

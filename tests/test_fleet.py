@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,20 @@ def test_failed_run_is_redone_exactly(spark, lines, scratch):
     rest = summary(FL.fleet_load(lines, sink))
     assert rest["archive"] == (2, "data/c.jsonl")
     assert spark.read.parquet(f"{sink}/positions").count() == 3
+
+
+def test_landed_files_read_after_cursor_feed_the_load(spark, scratch):
+    from strata.sources.jsonl import read_landed_lines
+    landing = f"{scratch}/landing"
+    for key in ("data/a.jsonl", "data/b.jsonl", "data/c.jsonl"):
+        os.makedirs(os.path.dirname(f"{landing}/{key}"), exist_ok=True)
+        with open(f"{landing}/{key}", "w") as f:
+            f.write("".join(v + "\n" for k, _, v in LINES if k == key))
+    everything = read_landed_lines(spark, landing)
+    assert sorted(tuple(r) for r in everything.collect()) == sorted(LINES)
+    newer = read_landed_lines(spark, landing, "data/a.jsonl")
+    assert {r.file_key for r in newer.collect()} == {"data/b.jsonl", "data/c.jsonl"}
+    plan = newer._jdf.queryExecution().executedPlan().toString()
+    assert "file_path" in plan
+    summary = {r.output: r.rows for r in FL.fleet_load(everything, f"{scratch}/sink").collect()}
+    assert summary["archive"] == len(LINES)
