@@ -14,7 +14,3 @@ def truncating_mean(total: Column, count: Column) -> Column:
     """
     return F.when(count > 0, (total.cast("double") / count).cast("bigint"))
 
-
-def round_half_up(value: Column, scale: int) -> Column:
-    """Round to ``scale`` places, half away from zero (Spark's ``round``)."""
-    return F.round(value, scale)

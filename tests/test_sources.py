@@ -64,3 +64,14 @@ def test_sinks(spark, scratch):
     sink_jdbc(df.select("id", "v"), url, "artists", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     back = spark.read.jdbc(url, "artists", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert back.count() == 4
+
+
+def test_parquet_file_folder_and_glob(spark, scratch):
+    folder = os.path.join(scratch, "pq")
+    spark.range(5).write.parquet(os.path.join(folder, "a"))
+    spark.range(3).write.parquet(os.path.join(folder, "b"))
+    assert S.scan_parquet(spark, os.path.join(folder, "a")).count() == 5
+    files = [f for f in os.listdir(os.path.join(folder, "b")) if f.endswith(".parquet")]
+    assert S.scan_parquet(spark, os.path.join(folder, "b", files[0])).count() == 3
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    assert S.scan_parquet(spark, os.path.join(folder, "a"), schema=schema, glob="part-*.parquet").count() == 5
