@@ -69,7 +69,7 @@ def test_sinks(spark, scratch):
 def test_parquet_file_folder_and_glob(spark, scratch):
     folder = os.path.join(scratch, "pq")
     spark.range(5).write.parquet(os.path.join(folder, "a"))
-    spark.range(3).write.parquet(os.path.join(folder, "b"))
+    spark.range(3).coalesce(1).write.parquet(os.path.join(folder, "b"))
     assert S.scan_parquet(spark, os.path.join(folder, "a")).count() == 5
     files = [f for f in os.listdir(os.path.join(folder, "b")) if f.endswith(".parquet")]
     assert S.scan_parquet(spark, os.path.join(folder, "b", files[0])).count() == 3
