@@ -97,3 +97,16 @@ def test_separation_counts_edges_into_target(lines):
     assert tuple(G.graph_separation(edges, 1, 6, 1).collect()[0]) == (None, 0)
     assert tuple(G.graph_separation(edges, 1, 1, 10).collect()[0]) == (0, 0)
     assert tuple(G.graph_separation(edges, 1, 5, 10).collect()[0]) == (None, 0)
+
+
+def test_hub_edges_split_without_changing_distances(spark):
+    from strata.operators.bfs import bfs_levels
+    rng = random.Random(11)
+    text = [(0, " ".join(["0"] + [str(rng.randrange(1, 80)) for _ in range(60)]))]
+    text += [(i, " ".join(str(x) for x in [i] + [rng.randrange(80) for _ in range(2)])) for i in range(1, 80)]
+    lines = spark.createDataFrame(text, "line_no bigint, value string")
+    edges = G.graph_edges(lines)
+    pairs = [tuple(r) for r in edges.collect()]
+    split = bfs_levels(edges, 0, 6, rows_per_task=4)
+    got = {r.id: d for d, level in enumerate(split) for r in level.collect()}
+    assert got == bfs_model(pairs, 0, 6)
