@@ -19,7 +19,7 @@ classified frame that every route selects from.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -220,6 +220,38 @@ def fleet_org_daily_events(lines: DataFrame) -> DataFrame:
     return rows.groupBy("organization_id", "day", "event_type").agg(F.count(F.lit(1)).alias("events"))
 
 
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat1, lng1, lat2, lng2):
+    """Haversine distance in kilometres between two points given in degrees (null if any is null)."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    clamped = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(clamped))
+
+
+def fleet_vehicle_daily_distance(lines: DataFrame) -> DataFrame:
+    """Per vehicle and UTC day of the location time: positions reported and the
+    great-circle distance in km between consecutive positions, in order of
+    location time, then file key, then line.
+
+    The window is partitioned by vehicle and day, so even the busiest vehicle
+    is split into one task per day.
+    """
+    rows = (positions_of(classify_lines(lines), keep=("file_key", "line_no"))
+            .withColumn("day", F.to_date(F.substring(F.date_format(
+                F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("at")), "yyyy-MM-dd"), 1, 10))))
+    order = Window.partitionBy("id", "day").orderBy("at", "file_key", "line_no")
+    step = great_circle_km(F.lag("lat").over(order), F.lag("lng").over(order), F.col("lat"), F.col("lng"))
+    return (rows.withColumn("step", step)
+            .groupBy("id", "day")
+            .agg(F.count(F.lit(1)).alias("positions"),
+                 F.round(F.coalesce(F.sum("step"), F.lit(0.0)), 6).alias("distance_km")))
+
+
 def ingest_after_cursor(lines: DataFrame, cursor: str | None) -> DataFrame:
     """Lines of files whose key sorts strictly after ``cursor`` (all files when None)."""
     if cursor is None:
@@ -342,6 +374,10 @@ def fleet_org_daily_events_job(spark: SparkSession, root: str) -> DataFrame:
     return fleet_org_daily_events(_lines(spark, root))
 
 
+def fleet_vehicle_daily_distance_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_vehicle_daily_distance(_lines(spark, root))
+
+
 def fleet_ingest_after_cursor_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_after_cursor(_lines(spark, root), "data/2024-04-01T00-00-00")
 
@@ -353,3 +389,38 @@ def fleet_load_job(spark: SparkSession, root: str) -> DataFrame:
 FLEET_INGEST_AFTER_CURSOR_SQL = """
 SELECT file_key, line_no, value FROM fleet_files WHERE file_key > 'data/2024-04-01T00-00-00'
 """
+
+FLEET_VEHICLE_DAILY_DISTANCE_SQL = """
+WITH j AS (
+  SELECT file_key, line_no, value,
+         json_extract_string(value, '$.event') AS event, json_extract_string(value, '$.data.id') AS id,
+         json_extract_string(value, '$.organization_id') AS org,
+         json_extract_string(value, '$.at') AS at_text,
+         json_extract_string(value, '$.data.location.at') AS loc_text
+  FROM fleet_files
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_extract_string(value, '$.on') = 'vehicle'),
+p AS (
+  SELECT id, file_key, line_no,
+         CAST(json_extract(value, '$.data.location.lat') AS DOUBLE) AS lat,
+         CAST(json_extract(value, '$.data.location.lng') AS DOUBLE) AS lng,
+         CASE WHEN regexp_full_match(loc_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,6}Z')
+              THEN try_strptime(rpad(replace(loc_text, 'Z', ''), 26, '0'), '%Y-%m-%dT%H:%M:%S.%f') END AS loc_at,
+         CASE WHEN regexp_full_match(at_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,6}Z')
+              THEN try_strptime(rpad(replace(at_text, 'Z', ''), 26, '0'), '%Y-%m-%dT%H:%M:%S.%f') END AS env_at,
+         event, org
+  FROM j
+  WHERE event IN ('create', 'update', 'delete') AND id IS NOT NULL AND length(id) <= 100
+    AND coalesce(length(org), 0) <= 50
+    AND json_type(value, '$.data.location.lat') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+    AND json_type(value, '$.data.location.lng') IN ('DOUBLE', 'UBIGINT', 'BIGINT')),
+u AS (SELECT * FROM p WHERE loc_at IS NOT NULL AND (event = 'update' OR (org IS NOT NULL AND env_at IS NOT NULL))),
+s AS (
+  SELECT id, CAST(loc_at AS DATE) AS day, lat, lng, lag(lat) OVER w AS plat, lag(lng) OVER w AS plng
+  FROM u WINDOW w AS (PARTITION BY id, CAST(loc_at AS DATE) ORDER BY loc_at, file_key, line_no)),
+h AS (
+  SELECT id, day, pow(sin((radians(lat) - radians(plat)) / 2), 2)
+           + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lng) - radians(plng)) / 2), 2) AS h
+  FROM s),
+d AS (SELECT id, day, 2 * 6371.0 * asin(sqrt(CASE WHEN h > 1.0 THEN 1.0 ELSE h END)) AS step FROM h)
+SELECT id, day, count(*) AS positions, round(coalesce(sum(step), 0.0), 6) AS distance_km FROM d GROUP BY 1, 2
+"""

@@ -160,3 +160,17 @@ def test_landed_files_read_after_cursor_feed_the_load(spark, scratch):
     assert "file_path" in plan
     summary = {r.output: r.rows for r in FL.fleet_load(everything, f"{scratch}/sink").collect()}
     assert summary["archive"] == len(LINES)
+
+
+def test_vehicle_daily_distance(spark):
+    # Made-up positions: one degree of latitude apart, then a second day with one position.
+    def pos(line, lat, at):
+        return ("data/d.jsonl", line, env("update", "vehicle", {"id": "v9", "location": {"lat": lat, "lng": 13.0,
+                                                                                        "at": at}}))
+    rows = [pos(1, 52.0, "2023-06-01T10:00:00.000Z"), pos(2, 53.0, "2023-06-01T11:00:00.000Z"),
+            pos(3, 52.0, "2023-06-01T09:00:00.000Z"), pos(4, 50.0, "2023-06-02T00:00:00.000Z")]
+    df = spark.createDataFrame(rows, "file_key string, line_no int, value string")
+    got = {str(r.day): (r.positions, r.distance_km) for r in FL.fleet_vehicle_daily_distance(df).collect()}
+    one_degree = 6371.0 * 3.141592653589793 / 180
+    assert got["2023-06-01"][0] == 3 and got["2023-06-01"][1] == pytest.approx(one_degree, rel=1e-6)
+    assert got["2023-06-02"] == (1, 0.0)
