@@ -43,11 +43,15 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int, stop_at: int | Non
             .filter(F.col("_n") > rows_per_task)
             .select("_from", F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_s"))
             .checkpoint(eager=True))
-    adjacency = (distinct_edges.join(hubs, "_from", "left")
-                 .select("_from", "id", F.pmod(F.xxhash64("id"), F.coalesce(F.col("_s"), F.lit(1)))
-                         .cast("int").alias("_slice"))
-                 .repartition(parts, "_from", "_slice")
-                 .persist())
+    no_hubs = hubs.isEmpty()
+    if no_hubs:
+        adjacency = distinct_edges.withColumn("_slice", F.lit(0)).persist()
+    else:
+        adjacency = (distinct_edges.join(hubs, "_from", "left")
+                     .select("_from", "id", F.pmod(F.xxhash64("id"), F.coalesce(F.col("_s"), F.lit(1)))
+                             .cast("int").alias("_slice"))
+                     .repartition(parts, "_from", "_slice")
+                     .persist())
     start = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
     levels = [start]
     frontier = start
@@ -55,10 +59,12 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int, stop_at: int | Non
         if stop_at is not None and stop_at == source:
             break
         seen = reduce(DataFrame.unionByName, levels)
-        sliced = (frontier.select(F.col("id").alias("_from"))
-                  .join(hubs, "_from", "left")
-                  .select("_from", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_s"), F.lit(1)) - 1))
-                          .alias("_slice")))
+        sliced = frontier.select(F.col("id").alias("_from"), F.lit(0).alias("_slice"))
+        if not no_hubs:
+            sliced = (frontier.select(F.col("id").alias("_from"))
+                      .join(hubs, "_from", "left")
+                      .select("_from", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_s"), F.lit(1)) - 1))
+                              .alias("_slice")))
         reached = (sliced.join(adjacency, ["_from", "_slice"])
                    .select("id").distinct()
                    .join(seen, "id", "left_anti")
