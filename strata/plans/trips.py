@@ -237,6 +237,23 @@ def trip_payment_mix(trips: DataFrame, year: int = 2023) -> DataFrame:
             .select("month", "payment", "trips", (F.col("trips") / F.col("_total")).alias("share")))
 
 
+def trip_tip_rate_by_borough(trips: DataFrame, zones: DataFrame, card: int = 1) -> DataFrame:
+    """Card trips with a positive fare per pickup borough, and their mean tip per fare unit.
+
+    Unmatched zone ids and null boroughs form one null group; trips without a
+    tip amount count as trips but not in the mean.  Sums are taken per zone id
+    before the borough join.
+    """
+    rate = F.col("tip_amount") / F.col("fare_amount")
+    per_zone = (trips.filter((F.col("payment_type") == card) & (F.col("fare_amount") > 0))
+                .groupBy("PULocationID")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(rate).alias("s"), F.count(rate).alias("c")))
+    return (per_zone.join(_boroughs(zones, "Borough", "PULocationID"), "PULocationID", "left")
+            .groupBy("Borough")
+            .agg(F.sum("n").alias("trips"),
+                 F.try_divide(F.sum("s"), F.sum("c").cast("double")).alias("mean_tip_rate")))
+
+
 # Jobs over a folder of tables --------------------------------------------------
 
 def _trips(spark: SparkSession, root: str) -> DataFrame:
@@ -303,6 +320,10 @@ def trip_resent_records_job(spark: SparkSession, root: str) -> DataFrame:
     return trip_resent_records(_trips(spark, root))
 
 
+def trip_tip_rate_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
+    return trip_tip_rate_by_borough(_trips(spark, root), _zones(spark, root))
+
+
 def trip_payment_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return trip_payment_mix(_trips(spark, root))
 
@@ -431,6 +452,12 @@ WITH c AS (
 SELECT month, payment, trips, trips / sum(trips) OVER (PARTITION BY month) AS share FROM c
 """
 
+TRIP_TIP_RATE_BY_BOROUGH_SQL = """
+SELECT z.Borough, count(*) AS trips, avg(t.tip_amount / t.fare_amount) AS mean_tip_rate
+FROM trips t LEFT JOIN zones z ON z.LocationID = t.PULocationID
+WHERE t.payment_type = 1 AND t.fare_amount > 0 GROUP BY 1
+"""
+
 TRIP_RESENT_RECORDS_SQL = """
 SELECT trip_id, count(*) AS copies FROM trips GROUP BY 1 HAVING count(*) > 1
 """

@@ -178,3 +178,17 @@ def test_payment_mix_shares(spark):
         "payment_type", F.expr("CASE WHEN trip_id IN (0, 1) THEN 1 WHEN trip_id = 2 THEN 4 END"))
     got = {r.payment: (r.trips, r.share) for r in T.trip_payment_mix(df).collect()}
     assert got == {"card": (2, 0.5), "other": (1, 0.25), "unknown": (1, 0.25)}
+
+
+def test_tip_rate_by_borough(spark):
+    rows = [(1, "2023-03-01 10:00:00", "2023-03-01 10:05:00", 1.0, 1, 1, 10.0),
+            (2, "2023-03-01 10:00:00", "2023-03-01 10:05:00", 1.0, 1, 1, 20.0),
+            (3, "2023-03-01 10:00:00", "2023-03-01 10:05:00", 1.0, 999, 1, 5.0),
+            (4, "2023-03-01 10:00:00", "2023-03-01 10:05:00", 1.0, 1, 1, 0.0)]
+    df = (make_trips(spark, rows)
+          .withColumn("tip_amount", F.expr("CASE trip_id WHEN 1 THEN 2.0 WHEN 2 THEN 2.0 WHEN 3 THEN 1.0 END"))
+          .withColumn("payment_type", F.lit(1).cast("bigint")))
+    zones = make_zones(spark, [(1, "Queens", "A", None)])
+    got = {r.Borough: (r.trips, r.mean_tip_rate) for r in T.trip_tip_rate_by_borough(df, zones).collect()}
+    assert got["Queens"][0] == 2 and got["Queens"][1] == pytest.approx(0.15)
+    assert got[None] == (1, pytest.approx(0.2))
