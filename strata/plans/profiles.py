@@ -33,7 +33,8 @@ def _record():
 def replay(requests: DataFrame) -> DataFrame:
     """Requests with ``op`` normalised, ``first_create`` of the user, ``status``,
     ``rec`` (the request's own record) and ``is_write`` (create or effective update)."""
-    reqs = (requests.select("seq", "user_id", F.lower(F.trim("op")).alias("op"), _record().alias("rec")))
+    reqs = requests.select("seq", "received_at", "user_id", F.lower(F.trim("op")).alias("op"),
+                           _record().alias("rec"))
     first = (reqs.filter(F.col("op") == "create").groupBy("user_id")
              .agg(F.min("seq").alias("first_create")))
     known = F.col("first_create").isNotNull() & (F.col("first_create") < F.col("seq"))
@@ -77,6 +78,16 @@ def profile_outcomes(requests: DataFrame) -> DataFrame:
             .select("seq", "user_id", "op", "status", "r.name", "r.email", "r.age"))
 
 
+def profile_churn(requests: DataFrame) -> DataFrame:
+    """Per day of arrival: creates, successful updates, and gets answered NOT_FOUND."""
+    replayed = replay(requests)
+    op, ok = F.col("op"), F.col("status") == SUCCESS
+    return (replayed.groupBy(F.to_date("received_at").alias("day"))
+            .agg(F.count(F.when(op == "create", 1)).alias("creates"),
+                 F.count(F.when((op == "update") & ok, 1)).alias("updates"),
+                 F.count(F.when((op == "get") & (F.col("status") == NOT_FOUND), 1)).alias("missed_gets")))
+
+
 def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "profile_requests")
 
@@ -91,13 +102,17 @@ def profile_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     return profile_lookup(keys, profile_snapshot(requests))
 
 
+def profile_churn_job(spark: SparkSession, root: str) -> DataFrame:
+    return profile_churn(_requests(spark, root))
+
+
 def profile_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
     return profile_outcomes(_requests(spark, root))
 
 
 REPLAY_CTE = """
 WITH r AS (
-  SELECT seq, user_id, lower(trim(op)) AS op, coalesce(name, '') AS name, coalesce(email, '') AS email,
+  SELECT seq, received_at, user_id, lower(trim(op)) AS op, coalesce(name, '') AS name, coalesce(email, '') AS email,
          CAST(coalesce(age, 0) AS INTEGER) AS age FROM profile_requests),
 f AS (SELECT user_id, min(seq) AS first_create FROM r WHERE op = 'create' GROUP BY 1),
 s AS (
@@ -137,3 +152,11 @@ SELECT s.seq, s.user_id, s.op, s.status,
             WHEN s.status = 'SUCCESS' AND s.op = 'get' THEN g.rec.age END AS age
 FROM s LEFT JOIN g USING (seq)
 """
+
+PROFILE_CHURN_SQL = REPLAY_CTE + """
+SELECT CAST(received_at AS DATE) AS day,
+       count(*) FILTER (WHERE op = 'create') AS creates,
+       count(*) FILTER (WHERE op = 'update' AND status = 'SUCCESS') AS updates,
+       count(*) FILTER (WHERE op = 'get' AND status = 'NOT_FOUND') AS missed_gets
+FROM s GROUP BY 1
+"""
