@@ -132,3 +132,37 @@ def test_author_estimate_close_to_exact(spark, sf001):
     assert est.keys() == exact.keys()
     for day, (posts, authors) in exact.items():
         assert est[day][0] == posts and abs(est[day][1] - authors) <= 0.05 * authors
+
+
+def test_removed_rule_stops_matching_from_the_next_batch(spark, scratch):
+    # Made-up post lines: the same words arrive in two files, with a rule removed in between.
+    landing = os.path.join(scratch, "posts")
+    os.makedirs(landing)
+    line = json.dumps({"data": {"id": "p1", "text": "Dalan el ven"}})
+    for i, name in enumerate(["a", "b"]):
+        spark.createDataFrame([(i + 1, None, line)], "line_id bigint, received_at timestamp_ntz, value string") \
+            .coalesce(1).write.parquet(os.path.join(scratch, "stage", name))
+    removed_ids = []
+
+    def rules():
+        return spark.createDataFrame([("1", "dalan el"), ("4", "ven")], "rule_id string, value string")
+
+    def removed():
+        return spark.createDataFrame([(r,) for r in removed_ids], "rule_id string")
+
+    def run():
+        return PS.stream_rule_filter(file_stream(spark, landing, POST_LINES, max_files_per_trigger=1), rules, removed,
+                                     f"{scratch}/ckpt", f"{scratch}/out")
+
+    def land(name):
+        folder = os.path.join(scratch, "stage", name)
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(landing, f"{name}-{f}"))
+
+    land("a")
+    run()
+    removed_ids.append("4")
+    land("b")
+    got = as_set(run(), ["line_id", "post_id", "rule_id"])
+    assert got == [(1, "p1", "1"), (1, "p1", "4"), (2, "p1", "1")]
