@@ -37,6 +37,15 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
                 links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())
 
 
+def lowest_keys(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, component_id`` for each row of ``classes``: the smallest ``key`` reachable over ``links`` of ids ``a, b``."""
+    joined = connected_components(links)
+    named = stored(classes.select("id", "key").join(joined, "id", "left")
+                   .select("id", "key", F.coalesce("component_id", "id").alias("component")), "components")
+    lowest = stored(named.groupBy("component").agg(F.min("key").alias("component_id")), "component-keys")
+    return stored(named.join(lowest, "component").select("id", "component_id"), "component-names")
+
+
 def _fingerprint(links: DataFrame) -> tuple:
     """Equal for equal sets of links."""
     return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())

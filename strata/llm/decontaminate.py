@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.texts import with_text_columns
+from strata.llm.texts import numbered, with_text_columns
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII; A-Z count as a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -163,7 +163,12 @@ def _merged(spans):
         .otherwise(F.concat(done, F.array(x))))
 
 
-def decontaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.05, **options) -> DataFrame:
-    """``documents`` without those in which benchmark passages cover ``share`` of the words or more."""
-    found = find_passages(documents, benchmark, **options)
-    return found.filter((F.col("n_hit") == 0) | (F.col("n_hit") < share * F.col("n_words"))).select(documents.columns)
+def decontaminated(documents: DataFrame, benchmark: DataFrame, one_in: int = 20, text: str = "text",
+                   window: int = 13) -> DataFrame:
+    """``documents`` without those where benchmark passages cover one word in ``one_in`` or more.
+
+    All columns and all other rows, null and empty texts among them, stay as they are.
+    """
+    rows, text = numbered(documents, text)
+    clean = (F.col("n_hit") == 0) | (one_in * F.col("n_hit") < F.col("n_words"))
+    return find_passages(rows, benchmark, window, text).filter(clean).select(rows.columns).toDF(*documents.columns)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bpe import decode_ids, encode_texts
 from strata.llm.decontaminate import find_passages
+from strata.llm.embeddings import vector_groups
+from strata.llm.licenses import find_licenses
+from strata.llm.secrets import find_secrets
 from strata.llm.simhash import near_duplicate_groups
+from strata.llm.toxicity import fit_toxicity, score_toxicity
 from strata.llm.url_filter import UrlRule, host_rule, judge_urls
 from strata.llm.warc import read_records, write_archives
 from strata.session import work_dir
@@ -27,6 +31,9 @@ HOST_RULES = [
 PAGE_RULES = [UrlRule(p, "block") for p in (
     "*.ads.**", "*.adserver.**", "**/login/**", "**/signin/**", "**/cart/**", "**.exe", "**.zip", "**.iso")]
 
+# Chance from which a document counts as toxic.
+TOXIC = 0.7
+
 
 def warc_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, then read every record back."""
@@ -71,3 +78,44 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word SimHash fingerprints are linked at four bits or fewer."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"), length=4, distance=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, and where all of them are."""
+    found = find_secrets(read_table(spark, root, "documents"), keep=["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+    counts = [F.size(F.array_compact(F.transform("secrets.kind", lambda k: F.when(k == F.lit(kind), k)))).cast("long")
+              .alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training, to judge the scores by."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from two thirds of the labels."""
+    documents = read_table(spark, root, "documents")
+    model = fit_toxicity(documents, read_table(spark, root, "labels").filter(~held_out(F.col("doc_id"))))
+    return score_toxicity(documents, model, keep=["doc_id"]).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document states, and where."""
+    found = find_licenses(read_table(spark, root, "documents"), keep=["doc_id"])
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"),
+                        F.size("notices").cast("long").alias("n_notices"), "notices")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked at a cosine of 0.95 or more."""
+    groups = vector_groups(read_table(spark, root, "embeddings"), threshold=0.95)
+    return groups.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.components import connected_components
+from strata.llm.components import lowest_keys
 from strata.llm.storage import stored
 from strata.llm.texts import with_text_columns
+from strata.llm.tiles import tiled
 from strata.operators.skew import shuffle_parts
 
 SHINGLE_SEED = 42
@@ -124,7 +125,7 @@ def pair_links(anchors: np.ndarray, prints: np.ndarray, distance: int) -> tuple[
             break
         near = at[np.bitwise_count(prints[at] ^ prints[at + shift]) <= distance]
         a, b = np.minimum(prints[near], prints[near + shift]), np.maximum(prints[near], prints[near + shift])
-        taken, block = np.zeros(len(a), dtype=bool), anchors[near] >> np.uint64(32)
+        taken, block = np.zeros(len(a), dtype=bool), anchors[near] >> np.uint64(32) & np.uint64(3)
         free = np.ones(len(a), dtype=bool)
         for i, (first, size) in enumerate(blocks_of()):
             x, y = _block(a, first, size), _block(b, first, size)
@@ -187,8 +188,7 @@ def _links(distance: int):
 def near_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     """Links ``a, b`` that connect the distinct values of ``fingerprint`` as all pairs within ``distance`` bits do.
 
-    An anchor with more than ``TILE`` fingerprints is cut into slices, and each
-    pair of slices is compared in a group of its own, so no group grows with the data.
+    An anchor with more than ``TILE`` fingerprints is compared in tiles, so no group grows with the data.
     """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,15 +198,10 @@ def near_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(held.view(np.int64))],
                                                  names=["anchor", "fingerprint"])
 
-    parts = shuffle_parts(prints.sparkSession)
     placed = prints.select("fingerprint").mapInArrow(place, "anchor long, fingerprint long")
-    crowded = stored(placed.groupBy("anchor").count().filter(F.col("count") > TILE)
-                     .select("anchor", F.ceil(F.col("count") / TILE).cast("int").alias("slices")), "anchors")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("slices")).cast("int")
-    tiles = F.when(F.col("slices").isNull(), F.array(F.lit(0))).otherwise(F.transform(
-        F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.least(k, own) * F.col("slices") + F.greatest(k, own)))
-    dealt = (placed.join(crowded, "anchor", "left").select("anchor", "fingerprint", F.explode(tiles).alias("tile"))
-             .withColumn("anchor", F.col("anchor") + F.col("tile") * F.lit(1 << 34)).drop("tile"))
+    dealt = tiled(placed, "anchor", "fingerprint", TILE).select(
+        (F.col("anchor") + F.col("tile") * F.lit(1 << 34)).alias("anchor"), "fingerprint")
+    parts = shuffle_parts(prints.sparkSession)
     return (dealt.repartition(parts, "anchor").sortWithinPartitions("anchor")
             .mapInArrow(_links(distance), "a long, b long"))
 
@@ -222,21 +217,25 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     linking; a component whose keys are all null has a null id.
     """
     docs = stored(fingerprints(df.select(F.col(key), F.col(text)), length, text, [key]), "fingerprints")
-    prints = stored(docs.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprint-classes")
-    joined = connected_components(near_fingerprints(prints, distance))
-    classes = stored(prints.join(joined.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component_id", "fingerprint").alias("component")), "fingerprint-components")
-    lowest = stored(classes.groupBy("component").agg(F.min("first").alias("component_id")), "component-keys")
-    named = stored(classes.join(lowest, "component").select("fingerprint", "component_id"), "fingerprint-keys")
+    prints = stored(docs.groupBy("fingerprint").agg(F.min(key).alias("key")), "fingerprint-classes")
+    named = lowest_keys(prints.withColumnRenamed("fingerprint", "id"), near_fingerprints(prints, distance))
+    named = named.withColumnRenamed("id", "fingerprint")
     return docs.join(named, "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def deduplicated(df: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """``df`` with one row of each group of near duplicates: the one with the smallest ``key``.
 
-    Where several rows share that key, one of them stays.  A row with a null
-    key stays only if no row of its group has a key.
+    Keys are expected to be unique: of rows that share one, a single row stays,
+    or none where the key has to go.  Rows with a null key cannot be named and all stay.
     """
-    groups = near_duplicate_groups(df, key, **options)
-    kept = stored(groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct(), "kept-keys")
-    return df.join(kept, df[key].eqNullSafe(kept[key]), "left_semi").dropDuplicates([key])
+    groups = stored(near_duplicate_groups(df, key, **options), "groups")
+    dropped = stored(groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key")).distinct(), "dropped-keys")
+    repeated = stored(groups.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).count()
+                      .filter("count > 1").select("_key"), "repeated-keys")
+    kept = df.join(dropped, df[key] == F.col("_key"), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    shared = df[key] == F.col("_key")
+    return kept.join(repeated, shared, "left_anti").unionAll(
+        kept.join(repeated, shared, "left_semi").dropDuplicates([key]))

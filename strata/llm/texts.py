@@ -49,3 +49,8 @@ def with_text_columns(df: DataFrame, text: str, added: str, compute: Callable[[l
                 yield pa.RecordBatch.from_arrays([*old, *compute(values)], names=names)
 
     return rows.mapInArrow(run, StructType([*rows.select(*kept).schema.fields, *fields.fields]))
+
+
+def numbered(df: DataFrame, text: str) -> tuple[DataFrame, str]:
+    """``df`` with its columns renamed by position, and the new name of ``text``, so that added columns clash with none."""
+    return df.toDF(*[f"_{i}" for i in range(len(df.columns))]), f"_{df.columns.index(text)}"
