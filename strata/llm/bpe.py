@@ -14,7 +14,7 @@ import base64
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u200
 BLOCK = 64
 NO_RANK = 2**31 - 1
 # Pieces a worker remembers; it starts afresh beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def _next_state(state: int, kind: int) -> int:
@@ -141,9 +141,9 @@ class PairTable:
         pairs = [(ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
                  if t[:i] in ranks and t[i:] in ranks]
         keys, merged = (np.array(column, dtype=np.int64) for column in zip(*pairs or [(0, NO_RANK)]))
-        self.bits = max(4, int(len(keys) * 3).bit_length())
+        self.bits = max(4, int(len(keys) * 1.5).bit_length())
         self.keys = np.full(1 << self.bits, -1, dtype=np.int64)
-        self.merged = np.full(1 << self.bits, NO_RANK, dtype=np.int64)
+        self.merged = np.full(1 << self.bits, NO_RANK, dtype=np.int32)
         slots = self._slots(keys)
         while len(keys):
             free = np.flatnonzero(self.keys[slots] == -1)
@@ -181,9 +181,12 @@ class Codec:
         for part, rank in ranks.items():
             self.parts[rank] = part
         self.of_byte = np.array([ranks.get(bytes([b]), 0) for b in range(256)], dtype=np.int64)
-        self.pairs = PairTable(ranks)
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> PairTable:
+        return PairTable({part: rank for rank, part in enumerate(self.parts) if part})
+
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids (packed 32-bit numbers) of each piece.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Bytes of text handed over at a time; a longer text comes alone.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
