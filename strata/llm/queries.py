@@ -13,6 +13,7 @@ from strata.llm.embeddings import vector_groups
 from strata.llm.licenses import find_licenses
 from strata.llm.secrets import find_secrets
 from strata.llm.simhash import near_duplicate_groups
+from strata.llm.suffix_dedup import without_repeats
 from strata.llm.toxicity import fit_toxicity, score_toxicity
 from strata.llm.url_filter import UrlRule, host_rule, judge_urls
 from strata.llm.warc import read_records, write_archives
@@ -119,3 +120,11 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings linked at a cosine of 0.95 or more."""
     groups = vector_groups(read_table(spark, root, "embeddings"), threshold=0.95)
     return groups.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that begin elsewhere in the corpus too."""
+    cut = without_repeats(read_table(spark, root, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
