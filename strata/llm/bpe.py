@@ -307,8 +307,8 @@ def decode_ids(df: DataFrame, vocabulary: str, ids: str = "ids", decoded: str =
         parts = codec(held.value)
         for batch in batches:
             lists = batch.column("_ids")
-            bounds, flat = lists.offsets.to_pylist(), lists.values.to_numpy().tolist()
-            texts = [parts.decode(flat[a:b]) for a, b in zip(bounds, bounds[1:])]
+            bounds, flat = lists.offsets.to_pylist(), lists.values.to_numpy()
+            texts = [parts.decode(flat[a:b].tolist()) for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(texts, pa.binary())],
                                              names=[*kept, decoded])
 
