@@ -37,7 +37,6 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int, stop_at: int | Non
     parts = shuffle_parts(spark)
     distinct_edges = (edges.filter(F.col(dst).isNotNull())
                       .select(F.col(src).alias("_from"), F.col(dst).alias("id"))
-                      .repartition(parts, "_from")
                       .distinct())
     hubs = (distinct_edges.groupBy("_from").agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") > rows_per_task)
@@ -45,7 +44,7 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int, stop_at: int | Non
             .checkpoint(eager=True))
     no_hubs = hubs.isEmpty()
     if no_hubs:
-        adjacency = distinct_edges.withColumn("_slice", F.lit(0)).persist()
+        adjacency = distinct_edges.repartition(parts, "_from").withColumn("_slice", F.lit(0)).persist()
     else:
         adjacency = (distinct_edges.join(hubs, "_from", "left")
                      .select("_from", "id", F.pmod(F.xxhash64("id"), F.coalesce(F.col("_s"), F.lit(1)))

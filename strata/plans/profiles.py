@@ -47,9 +47,15 @@ def replay(requests: DataFrame) -> DataFrame:
 
 
 def profile_snapshot(requests: DataFrame) -> DataFrame:
-    """Final record of every user with at least one create."""
-    writes = replay(requests).filter("is_write")
-    return (writes.groupBy("user_id").agg(F.max_by("rec", "seq").alias("r"))
+    """Final record of every user with at least one create.
+
+    A user's last create or update is never before their first create, so it
+    always took effect; one partial aggregate finds it without a join.
+    """
+    writes = (requests.select("seq", "user_id", F.lower(F.trim("op")).alias("op"), _record().alias("rec"))
+              .filter(F.col("op").isin("create", "update")))
+    return (writes.groupBy("user_id").agg(F.max_by("rec", "seq").alias("r"), F.count_if(F.col("op") == "create").alias("creates"))
+            .filter("creates > 0")
             .select("user_id", "r.name", "r.email", "r.age"))
 
 

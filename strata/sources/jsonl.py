@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,8 +16,7 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType, key_root: s
     Malformed lines keep their text in ``_corrupt_record`` instead of failing.
     """
     full = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    marker = "/" + (key_root or path).rstrip("/").rsplit("/", 1)[-1] + "/"
-    key = F.expr(f"substr(_metadata.file_path, instr(_metadata.file_path, '{marker}') + {len(marker)})")
+    key = key_below("_metadata.file_path", key_root or path)
     return (spark.read.schema(full).option("recursiveFileLookup", "true")
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
             .option("allowSingleQuotes", "false").json(path)
@@ -29,19 +30,18 @@ def list_after_cursor(spark: SparkSession, path: str, cursor: str | None, key_ro
     Only the file listing is read (the ``binaryFile`` source with its content
     column pruned away), so choosing new files costs no data reads.
     """
-    marker = "/" + (key_root or path).rstrip("/").rsplit("/", 1)[-1] + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-             .select(F.expr(f"substr(path, instr(path, '{marker}') + {len(marker)})").alias("source_key"),
+             .select(key_below("path", key_root or path).alias("source_key"),
                      F.col("path")))
     if cursor is not None:
         files = files.filter(F.col("source_key") > F.lit(cursor))
     return files
 
 
-def key_below(path_col, root: str):
-    """The part of a file path column below the folder ``root`` (its last component)."""
-    marker = "/" + root.rstrip("/").rsplit("/", 1)[-1] + "/"
-    return F.expr(f"substr({path_col}, instr({path_col}, '{marker}') + {len(marker)})")
+def key_below(path_col: str, root: str) -> Column:
+    """The part of a file path column below the folder ``root``, whose whole path is taken off."""
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).strip("/")
+    return F.expr(f"substr({path_col}, instr({path_col}, '/{folder}/') + {len(folder) + 2})")
 
 
 def split_file_lines(files: DataFrame, root: str) -> DataFrame:

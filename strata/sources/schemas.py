@@ -115,6 +115,7 @@ BY_TABLE = {
     "trips": TRIPS,
     "zones": ZONES,
     "ratings": RATINGS,
+    "taste_ratings": RATINGS,
     "movies": MOVIES,
     "readings": READINGS,
     "hero_lines": HERO_LINES,

@@ -18,6 +18,13 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return reader.load(path)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of one table of a folder, stored as a single file or as a folder of part files."""
+    # The pattern matches the table's name alone; file streams take a pattern, but no path of a single file.
+    return file_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch under partition ``batch_id``, replacing that partition only.
 

@@ -11,7 +11,7 @@ from strata.operators.joins import bounded_broadcast
 from strata.plans.posts import is_blank, parse_posts, text_word_counts
 from strata.session import work_dir
 from strata.sources.schemas import POST_LINES
-from strata.streaming.common import file_stream, latest_batch, run_available, write_batch
+from strata.streaming.common import latest_batch, run_available, table_stream, write_batch
 
 # Keyword rules of the sample job: (rule id, rule text), and the ids removed.
 SAMPLE_RULES = [("1", "dalan el"), ("2", "#rin"), ("3", "zu ner"), ("4", "ven"), ("5", "mitor ka")]
@@ -53,7 +53,7 @@ def stream_relay(lines: DataFrame, topic: str, checkpoint: str, sink: str, rejec
     run_available(query)
     if sink_format == "kafka":
         return lines.sparkSession.read.parquet(rejects)
-    return lines.sparkSession.read.format(sink_format).load(sink).select("line_id", "topic", "value")
+    return lines.sparkSession.read.schema("line_id bigint, topic string, value string").format(sink_format).load(sink)
 
 
 def post_words(posts: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def stream_rule_filter(lines: DataFrame, rules: DataFrame | Callable[[], DataFra
     query = (lines.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_available(query)
-    return lines.sparkSession.read.parquet(output).select("line_id", "post_id", "rule_id")
+    return lines.sparkSession.read.schema("line_id bigint, post_id string, rule_id string").parquet(output)
 
 
 def stream_post_word_count(lines: DataFrame, checkpoint: str, output: str) -> DataFrame:
@@ -121,7 +121,7 @@ def stream_post_word_count(lines: DataFrame, checkpoint: str, output: str) -> Da
 
 
 def _post_stream(spark: SparkSession, root: str) -> DataFrame:
-    return file_stream(spark, root, POST_LINES, glob="post_lines.parquet")
+    return table_stream(spark, root, "post_lines", POST_LINES)
 
 
 def _rules(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

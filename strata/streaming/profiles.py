@@ -10,7 +10,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.session import work_dir
 from strata.sources.schemas import PROFILE_REQUESTS
-from strata.streaming.common import file_stream, run_available
+from strata.streaming.common import run_available, table_stream
 
 OUTCOME = "seq long, user_id string, op string, status string, name string, email string, age int"
 STATE = "exists boolean, name string, email string, age int, last_seq long"
@@ -75,5 +75,5 @@ def stream_profile_state(requests: DataFrame, checkpoint: str, output: str) -> D
 
 def stream_profile_state_job(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "stream_profile_state")
-    requests = file_stream(spark, root, PROFILE_REQUESTS, glob="profile_requests.parquet", max_files_per_trigger=1)
+    requests = table_stream(spark, root, "profile_requests", PROFILE_REQUESTS, max_files_per_trigger=1)
     return stream_profile_state(requests, f"{folder}/checkpoint", f"{folder}/outcomes")

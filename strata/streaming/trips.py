@@ -9,7 +9,7 @@ from strata.functions.timeparts import year_start
 from strata.operators.topn import top_n_per_group
 from strata.session import work_dir
 from strata.sources.schemas import TRIPS
-from strata.streaming.common import file_stream, latest_batch, run_available, write_batch
+from strata.streaming.common import latest_batch, run_available, table_stream, write_batch
 
 
 def stream_trip_peak_hours(trips: DataFrame, checkpoint: str, output: str, min_year: int = 2023,
@@ -38,5 +38,5 @@ def stream_trip_peak_hours(trips: DataFrame, checkpoint: str, output: str, min_y
 
 def stream_trip_peak_hours_job(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "stream_trip_peak_hours")
-    trips = file_stream(spark, root, TRIPS, glob="trips.parquet")
+    trips = table_stream(spark, root, "trips", TRIPS)
     return stream_trip_peak_hours(trips, f"{folder}/checkpoint", f"{folder}/ranked")

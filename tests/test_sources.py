@@ -8,7 +8,7 @@ import os
 from pyspark.sql import types as T
 
 from strata.sources import files as S
-from strata.sources.jsonl import list_after_cursor, scan_jsonl
+from strata.sources.jsonl import list_after_cursor, read_landed_lines, scan_jsonl
 from strata.sources.sinks import sink_jdbc, sink_jsonl_daily, sink_raw_archive
 
 
@@ -75,3 +75,13 @@ def test_parquet_file_folder_and_glob(spark, scratch):
     assert S.scan_parquet(spark, os.path.join(folder, "b", files[0])).count() == 3
     schema = T.StructType([T.StructField("id", T.LongType())])
     assert S.scan_parquet(spark, os.path.join(folder, "a"), schema=schema, glob="part-*.parquet").count() == 5
+
+
+def test_file_keys_are_below_the_whole_root_path(spark, scratch):
+    root = f"{scratch}/lake/raw/lake"
+    os.makedirs(f"{root}/data")
+    for name in ("a", "b", "c"):
+        with open(f"{root}/data/{name}.jsonl", "w") as file:
+            file.write("{}\n")
+    assert [r.source_key for r in list_after_cursor(spark, root, "data/b.jsonl").collect()] == ["data/c.jsonl"]
+    assert [r.file_key for r in read_landed_lines(spark, root, "data/b.jsonl").collect()] == ["data/c.jsonl"]

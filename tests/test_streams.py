@@ -166,3 +166,24 @@ def test_removed_rule_stops_matching_from_the_next_batch(spark, scratch):
     land("b")
     got = as_set(run(), ["line_id", "post_id", "rule_id"])
     assert got == [(1, "p1", "1"), (1, "p1", "4"), (2, "p1", "1")]
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf0001, scratch):
+    for name in ("trips", "post_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    from strata.streaming.posts import stream_relay_job
+    from strata.streaming.trips import stream_trip_peak_hours_job
+
+    for job in (stream_trip_peak_hours_job, stream_relay_job):
+        assert sorted(map(tuple, job(spark, scratch).collect())) == sorted(map(tuple, job(spark, sf0001).collect()))
+
+
+def test_rule_filter_without_matches_gives_no_rows(spark, sf0001, scratch):
+    from strata.sources.schemas import POST_LINES
+    from strata.streaming.common import table_stream
+    from strata.streaming.posts import stream_rule_filter
+
+    rules = spark.createDataFrame([("1", "wordthatnopostholds")], "rule_id string, value string")
+    removed = spark.createDataFrame([], "rule_id string")
+    lines = table_stream(spark, sf0001, "post_lines", POST_LINES)
+    assert stream_rule_filter(lines, rules, removed, f"{scratch}/checkpoint", f"{scratch}/matches").collect() == []
