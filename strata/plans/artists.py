@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.jsonparse import STRICT_JSON, with_parsed
+from strata.functions.jsonparse import with_parsed
 from strata.operators.rowids import assign_row_ids
-from strata.session import work_dir
+from strata.session import checkpoint_root, work_dir
 from strata.sources.files import read_table
 
 ITEM = T.StructType([
@@ -25,11 +25,7 @@ ITEM = T.StructType([
     T.StructField("followers", T.StructType([T.StructField("total", T.LongType())])),
     T.StructField("id", T.StringType()),
 ])
-BODY = T.StructType([
-    T.StructField("items", T.ArrayType(ITEM)),
-    T.StructField("_corrupt", T.StringType()),
-])
-JSON_OPTIONS = STRICT_JSON
+BODY = T.StructType([T.StructField("items", T.ArrayType(ITEM))])
 
 # Filler for missing text, spelled as the stored artists table has always had it.
 MISSING_TEXT = "Undefinded"
@@ -38,15 +34,18 @@ DEFAULTS = {"artist_name": MISSING_TEXT, "genre": MISSING_TEXT, "popularity": 0,
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Responses with ``items`` parsed (null unless the body is a JSON object with an items array)."""
-    return (with_parsed(responses, F.col("body"), BODY, JSON_OPTIONS, "_b")
-            .withColumn("items", F.when(F.col("_b._corrupt").isNull(), F.col("_b.items")))
-            .drop("_b"))
+    return with_parsed(responses, F.col("body"), BODY, "_b").withColumn("items", F.col("_b.items")).drop("_b")
 
 
 def artist_flatten(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of ``items`` of every usable response."""
+    return flatten_items(parse_bodies(responses), keep)
+
+
+def flatten_items(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of ``items`` of responses that are parsed already."""
     item = F.col("item")
-    return (parse_bodies(responses).filter(F.col("items").isNotNull())
+    return (parsed.filter(F.col("items").isNotNull())
             .select(*keep, "response_id", F.posexplode("items").alias("pos", "item"))
             .select(*keep, "response_id", (F.col("pos") + 1).cast("int").alias("item_pos"),
                     item["name"].alias("artist_name"), item["genres"].alias("genres"),
@@ -114,15 +113,14 @@ def artist_load(responses: DataFrame, target: str, quarantine: str | None = None
     ``quarantine`` with a reason.  Returns the appended rows.
     """
     spark = responses.sparkSession
-    parsed = parse_bodies(responses)
+    checkpoint_root(spark)
+    parsed = parse_bodies(responses).checkpoint(eager=True)
     if quarantine is not None:
         (parsed.filter(F.col("items").isNull())
          .select("response_id", "fetched_at", "status", "body",
                  F.lit("no items array in body").alias("reject_reason"))
          .write.mode("append").parquet(quarantine))
-    usable = responses.join(
-        check_not_empty(responses).filter("is_valid").select("response_id"), "response_id", "left_semi")
-    rows = fill_missing(artist_explode_genres(artist_flatten(usable, keep=("fetched_at",)), keep=("fetched_at",)))
+    rows = fill_missing(artist_explode_genres(flatten_items(parsed, keep=("fetched_at",)), keep=("fetched_at",)))
     numbered = assign_row_ids(rows, ["fetched_at", "response_id", "item_pos", "genre_pos"],
                               start=_last_key(spark, target) + 1, id_col="my_top_artist")
     out = numbered.select("my_top_artist", "artist_name", F.col("genre").alias("artist_genre"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.isotime import iso_utc
-from strata.functions.jsonparse import STRICT_JSON, with_parsed
+from strata.functions.jsonparse import with_parsed
 from strata.operators.rowids import assign_row_ids
 from strata.session import checkpoint_root, work_dir
 from strata.sources.files import read_table
@@ -51,11 +51,8 @@ ENVELOPE = T.StructType([
             T.StructField("at", T.StringType()),
         ])),
     ])),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
-JSON_OPTIONS = STRICT_JSON
-
 OUTPUTS = ["positions", "periods", "lifecycle", "rejects", "archive"]
 
 
@@ -69,8 +66,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     j = F.col("j")
     e, o, d, org = j["event"], j["on"], j["data"], j["organization_id"]
     loc = d["location"]
-    parsed = with_parsed(lines, F.col("value"), ENVELOPE, JSON_OPTIONS, "j")
-    is_object = j.isNotNull() & j["_corrupt"].isNull()
+    parsed = with_parsed(lines, F.col("value"), ENVELOPE, "j")
     to_positions = (o == "vehicle") & ~e.isin("register", "deregister")
     to_periods = o == "operating_period"
     to_lifecycle = e != "update"
@@ -92,7 +88,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("to_lifecycle") & j["at"].isNull(), "missing event time")
               .when(F.col("to_lifecycle") & F.col("at_ts").isNull(), "bad event time"))
     return (parsed
-            .withColumn("is_object", is_object)
+            .withColumn("is_object", j.isNotNull())
             .withColumns({
                 "at_ts": iso_utc(j["at"]),
                 "location_at": iso_utc(loc["at"]),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.jsonparse import STRICT_JSON, with_parsed
+from strata.functions.jsonparse import with_parsed
 from strata.operators.spread import spread
 from strata.plans.words import UNICODE_SEPARATORS
 from strata.sources.files import read_table
@@ -22,9 +22,7 @@ POST = T.StructType([
         T.StructField("author_id", T.StringType()),
         T.StructField("created_at", T.StringType()),
     ])),
-    T.StructField("_corrupt", T.StringType()),
 ])
-JSON_OPTIONS = STRICT_JSON
 # Leading or trailing white space, including carriage returns and tabs.
 EDGE_SPACE = r"^\s+|\s+$"
 
@@ -39,9 +37,8 @@ def is_blank(value: Column) -> Column:
 
 def parse_posts(lines: DataFrame) -> DataFrame:
     """Valid post lines with ``post_id``, ``text`` and ``author_id`` added."""
-    return (with_parsed(lines, trimmed(F.col("value")), POST, JSON_OPTIONS, "_p")
-            .filter(~is_blank(F.col("value")) & F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
-                    & F.col("_p.data.id").isNotNull())
+    return (with_parsed(lines, trimmed(F.col("value")), POST, "_p")
+            .filter(F.col("_p.data.id").isNotNull())
             .withColumn("post_id", F.col("_p.data.id"))
             .withColumn("text", F.col("_p.data.text"))
             .withColumn("author_id", F.col("_p.data.author_id"))

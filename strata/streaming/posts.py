@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.jsonparse import is_json
 from strata.operators.joins import bounded_broadcast
 from strata.plans.posts import is_blank, parse_posts, text_word_counts
 from strata.session import work_dir
@@ -24,7 +25,7 @@ SPACES = r"(?U)\s+"
 def relay_batch(lines: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
     """(forwarded, rejected) lines of one batch: blanks dropped, non-JSON rejected."""
     kept = lines.filter(~is_blank(F.col("value")))
-    parsed = kept.withColumn("_ok", F.expr("try_parse_json(value)").isNotNull())
+    parsed = kept.withColumn("_ok", is_json(F.col("value")))
     forwarded = parsed.filter("_ok").select("line_id", F.lit(topic).alias("topic"), "value")
     rejected = (parsed.filter(~F.col("_ok"))
                 .select("line_id", "value", F.lit("not valid JSON").alias("reject_reason")))
