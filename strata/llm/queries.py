@@ -11,7 +11,7 @@ from strata.llm.bpe import decode_ids, encode_texts
 from strata.llm.decontaminate import find_passages
 from strata.llm.embeddings import vector_groups
 from strata.llm.licenses import find_licenses
-from strata.llm.secrets import find_secrets
+from strata.llm.secrets import FORMS, find_secrets
 from strata.llm.simhash import near_duplicate_groups
 from strata.llm.suffix_dedup import without_repeats
 from strata.llm.toxicity import fit_toxicity, score_toxicity
@@ -88,7 +88,7 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+    known = F.filter("secrets", lambda s: s["kind"].isin(*FORMS))
     counts = [F.size(F.array_compact(F.transform("secrets.kind", lambda k: F.when(k == F.lit(kind), k)))).cast("long")
               .alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),

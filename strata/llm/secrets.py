@@ -1,6 +1,6 @@
-"""Secrets in documents: known forms, and strings that compress badly where a secret is expected.
+"""Secrets in documents: known forms, private keys, and strings that compress badly where a secret is expected.
 
-The second kind needs no pattern for the secret itself.  A candidate that
+The last kind needs no pattern for the secret itself.  A candidate that
 follows a word such as "key" or "auth" is compressed after its surroundings,
 with a dictionary of common code and identifiers at hand; what it adds to the
 compressed size is its novelty.  Names, paths and words add little, random
@@ -27,15 +27,23 @@ FORMS = {
 }
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-# A string that may be a secret, shortly after a word that announces one.
+# A string that may be a secret, within ``REACH`` characters of a word that announces one.
 SENSITIVE = re.compile(
-    r"""(?:secret|token|passwd|password|passphrase|credential|bearer|private[ _-]?key|access[ _-]?key|api[ _-]?key|auth)"""
-    r"""[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})""", re.I | re.A)
+    r"secret|token|passwd|password|passphrase|credential|bearer|private[ _-]?key|access[ _-]?key|api[ _-]?key|auth", re.I | re.A)
+REACH = 24
+CANDIDATE = re.compile(r"[^\n]{0,%d}?(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})={0,2}" % REACH)
 SENSITIVE_WORDS = ("secret", "token", "passw", "passphrase", "credential", "bearer", "key", "auth")
 SURROUNDINGS = 64
 # Compressed bytes that each character must add to count as novel; random letters and digits add 0.75 or more.
 NOVELTY = 0.7
 
+# A private key after its header line, up to the footer (last group), the next header or the end of the text.
+KEY_BLOCK = re.compile(r"-{4,5}\x20?BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?\x20?-{4,5}(.*?)(?=(-{4,5}\x20?END )|-{4}|\Z)", re.S)
+KEY_LINE = re.compile(r"[A-Za-z0-9+/]{16,}")
+# Without a footer, the lines of the key directly after the header and its fields.
+OPEN_KEY = re.compile(r"(?:\s*[A-Za-z-]+:[^\n]*\n)*[^A-Za-z0-9]{0,12}((?:[^A-Za-z0-9]{0,12}[A-Za-z0-9+/]{16,}={0,2})+"
+                      r"(?:[^A-Za-z0-9]{1,12}[A-Za-z0-9+/]+(?:=+|\Z))?)")
+
 # Code and identifiers that often stand near secrets without being any.
 COMMON_TEXT = b"""
 import os, sys, json, base64, hashlib, logging, requests, subprocess, configparser
@@ -75,34 +83,55 @@ class Novelty:
         return (self.size(around + candidate.encode()) - self.size(around)) / len(candidate)
 
 
+def private_keys(text: str) -> list[tuple[int, int, str]]:
+    """The encoded part of each private key that stands under its header, all lines as one."""
+    found = []
+    for block in KEY_BLOCK.finditer(text) if "PRIVATE KEY" in text else ():
+        start, end = block.span(1)
+        if block[2]:
+            line = KEY_LINE.search(text, start, end)
+            span = line and (line.start(), start + len(block[1].rstrip()))
+        else:
+            lines = OPEN_KEY.match(text, start, end)
+            span = lines and lines.span(1)
+        if span:
+            found.append((*span, "pem"))
+    return found
+
+
 def novel_strings(text: str, taken: list[tuple[int, int, str]], novelty: Novelty) -> list[tuple[int, int, str]]:
     """Strings outside ``taken`` that stand where a secret is expected and do not compress."""
     lowered = text.lower()
     if not any(w in lowered for w in SENSITIVE_WORDS):
         return []
-    found = []
-    for match in SENSITIVE.finditer(text):
-        start, end = match.span(1)
-        if any(a < end and start < b for a, b, _ in taken):
-            continue
-        before, after = text[max(0, start - SURROUNDINGS) : start], text[end : end + SURROUNDINGS]
-        if novelty.per_character(before, text[start:end], after) >= NOVELTY:
-            found.append((start, end, "novel"))
+    found, judged = [], set()
+    for word in SENSITIVE.finditer(text):
+        at, left = word.end(), REACH
+        # Names and paths on the way to a secret do not count towards the distance.
+        while (match := CANDIDATE.match(text, at)) and (left := left - (match.start(1) - at)) >= 0:
+            (start, stop), at = match.span(1), match.end()
+            if start in judged or any(a < at and start < b for a, b, _ in taken):
+                continue
+            judged.add(start)
+            before, after = text[max(0, start - SURROUNDINGS) : start], text[at : at + SURROUNDINGS]
+            if novelty.per_character(before, text[start:stop], after) >= NOVELTY:
+                found.append((start, at, "novel"))
     return found
 
 
 def find_secrets(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``df`` with ``secrets``: kind, start and end (code points, end exclusive) of each, by start.
 
-    Spans of the known forms may overlap those of another kind; ``novel`` spans
-    overlap no other.  Null and empty texts have none.  A column of this name is
-    replaced; ``keep`` lists the columns to return, all by default.
+    Spans of the known forms and of private keys (``pem``) may overlap those of
+    another kind; ``novel`` spans overlap no other.  Null and empty texts have
+    none.  A column of this name is replaced; ``keep`` lists the columns to
+    return, all by default.
     """
     def scan(texts: list[bytes]) -> list[pa.Array]:
         novelty, rows = Novelty(), []
         for raw in texts:
             value = raw.decode("utf-8", "replace")
-            spans = known_forms(value)
+            spans = [*known_forms(value), *private_keys(value)]
             spans = sorted([*spans, *novel_strings(value, spans, novelty)], key=lambda s: s[0])
             rows.append([{"kind": kind, "start": start, "end": end} for start, end, kind in spans])
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
