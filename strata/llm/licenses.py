@@ -1,8 +1,8 @@
 """Licence notices, recognised by their sentences.
 
 A text is cut into sentences.  Each is normalised and looked up among known
-licence sentences; the sequence of those found is matched against rules, which
-list the sentences of each licence notice in order.
+licence sentences, which are cut the same way; the sequence of those found is
+matched against rules, which list the sentences of each licence notice in order.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 
 from strata.llm.texts import with_text_columns
 
-# Sentences of licence notices, by identifier.
+# Sentences of licence notices, by identifier.  Anything may stand in the place of "..." at the start, such as a name.
 SENTENCES = {
     "apache-under": "Licensed under the Apache License, Version 2.0.",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License").',
     "apache-comply": "You may not use this file except in compliance with the License.",
     "apache-obtain": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.",
+    "apache-as-is": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+                    "applicable law or agreed to in writing, software distributed under the License is distributed on an "
+                    "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     "mit-released": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
     "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -29,19 +32,20 @@ SENTENCES = {
                       "furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial "
                   "portions of the Software.",
-    "gpl3-work": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl3-under": "Licensed under the GNU General Public License, version 3.",
-    "gpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                        "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-                        "the License, or (at your option) any later version.",
+    "free": "... is free software:",
+    "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl-obtain": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "mpl-under": "... licensed under the Mozilla Public License, version 2.0.",
     "bsd-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                           "provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
                   "following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
                   "the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                   "promote products derived from this software without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following "
+                       "acknowledgement:",
+    "bsd-endorse": "... be used to endorse or promote products derived from this software without specific prior written "
+                   "permission.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
@@ -49,22 +53,46 @@ SENTENCES = {
 }
 # Licences and the sentences, in order, that state them.  Longer rules go first.
 RULES = [
+    ("BSD-4-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary"]),
+    ("Apache-2.0", ["apache-header", "apache-comply", "apache-as-is"]),
     ("Apache-2.0", ["apache-header", "apache-comply", "apache-obtain"]),
     ("Apache-2.0", ["apache-header", "apache-comply"]),
     ("Apache-2.0", ["apache-under"]),
     ("MIT", ["mit-permission", "mit-notice"]),
     ("MIT", ["mit-released"]),
     ("MIT", ["mit-licensed"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute"]),
-    ("GPL-3.0-only", ["gpl3-work"]),
-    ("GPL-3.0-only", ["gpl3-under"]),
+    ("MPL-2.0", ["mpl-subject", "mpl-obtain"]),
+    ("MPL-2.0", ["mpl-subject"]),
+    ("MPL-2.0", ["mpl-under"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC0-1.0", ["cc0"]),
 ]
+# The GNU licences share their wording; a comma or a semicolon may stand before the version.
+GNU = [
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+for _license, _name, _version in GNU:
+    _terms = "... you can redistribute it and/or modify it under the terms of the " + _name
+    _published = "as published by the Free Software Foundation"
+    _later = f"either version {_version} of the License, or (at your option) any later version."
+    for _kind, _wordings in {
+        "or-later": [f"{_terms} {_published}, {_later}", f"{_terms} {_published}; {_later}"],
+        "only": [f"{_terms} {_published}, version {_version} of the License.", f"{_terms} {_published}, version {_version}.",
+                 f"{_terms} {_published}; version {_version} of the License.", f"{_terms} {_published}; version {_version}.",
+                 f"{_terms} version {_version} {_published}.", f"... licensed under the {_name}, version {_version}."],
+    }.items():
+        for _i, _wording in enumerate(_wordings):
+            SENTENCES[f"{_license}-{_kind}-{_i}"] = _wording
+            RULES += [(f"{_license}-{_kind}", [*_before, f"{_license}-{_kind}-{_i}"]) for _before in (["free"], [])]
 NOTICES = "notices array<struct<license:string,start:int,end:int>>"
 # Letters in lower case, digits, line breaks and signs that may end a sentence stay; other ASCII signs part words.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if chr(b) in "0123456789.;:!?\n" or 97 <= b <= 122 or b > 127 else 32
@@ -72,41 +100,62 @@ PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if chr(b) in "0123456789.;:!?\n" or
 SENTENCE_END = re.compile(rb"[.;:!?]+(?:\s|$)")
 
 
-def normalised(sentence: str) -> bytes:
-    return b" ".join(SENTENCE_END.sub(b" ", sentence.encode().translate(PLAIN)).split())
+def plain_text(text: bytes) -> bytes:
+    """``text`` of the same length with ``PLAIN`` signs only; the colon of a web address ends no sentence."""
+    return text.translate(PLAIN).replace(b"https:  ", b"http    ").replace(b"http:  ", b"http   ")
 
 
 class SentenceBook:
-    """Known sentences by their normal form."""
+    """Known sentences, cut like the texts that they are looked up in."""
 
     def __init__(self, sentences: dict[str, str]):
-        self.names = {normalised(text): name for name, text in sentences.items()}
-        self.longest = max((len(s.split()) for s in self.names), default=0)
-
-    def find(self, text: bytes) -> list[tuple[str, int, int]]:
-        """Known sentences of a text with their byte offsets, in order.
+        self.parts, self.whole, self.tails = {}, set(), set()
+        for name, text in sentences.items():
+            cut = [b" ".join(part.split()) for part in SENTENCE_END.split(plain_text(text.removeprefix("...").encode()))]
+            self.parts[name] = parts = [part for part in cut if part]
+            self.tails.update(parts[:1] if text.startswith("...") else [])
+            self.whole.update(parts)
+        self.longest = max((len(part.split()) for part in self.whole), default=0)
+        self.endings = tuple(b" " + tail for tail in self.tails)
+
+    def rules(self, rules: list[tuple[str, list[str]]]) -> list[tuple[str, list[bytes]]]:
+        """``rules`` over the parts that sentences are cut into."""
+        return [(name, [part for sentence in listed for part in self.parts[sentence]]) for name, listed in rules]
+
+    def known(self, words: bytes) -> bytes:
+        """The known part that ``words`` are or, if its start is open, end in; else nothing."""
+        if words in self.whole:
+            return words
+        if (b" " + words).endswith(self.endings):
+            return max((tail for tail in self.tails if words.endswith(b" " + tail)), key=len)
+        return b""
+
+    def find(self, text: bytes) -> list[tuple[bytes, int, int]]:
+        """Known parts of sentences in a text with their byte offsets, in order.
 
         A sentence ends with a stop; it may run over several lines, and it may
-        begin on a new line after one that has no stop.
+        begin on a new line after one that has no stop.  The longest known part
+        that ends at a stop counts.
         """
-        plain, found, start = text.translate(PLAIN), [], 0
+        plain, found, start = plain_text(text), [], 0
         ends = [m.end() for m in SENTENCE_END.finditer(plain)]
         for end in ends if ends and ends[-1] == len(plain) else [*ends, len(plain)]:
             body = plain[start:end].rstrip(b".;:!?\n ")
-            line, words = len(body), []
+            line, words, best, first = len(body), [], b"", 0
             while line >= 0 and len(words) <= self.longest:
                 begin = body.rfind(b"\n", 0, line) + 1
                 words = body[begin:line].split() + words
-                name = self.names.get(b" ".join(words))
-                if name is not None:
-                    found.append((name, start + begin, start + len(body)))
-                    break
+                part = self.known(b" ".join(words))
+                if len(part) > len(best):
+                    best, first = part, begin
                 line = begin - 1
+            if best:
+                found.append((best, start + first, start + len(body)))
             start = end
         return found
 
 
-def match_rules(found: list[tuple[str, int, int]], rules: list[tuple[str, list[str]]]) -> list[tuple[str, int, int]]:
+def match_rules(found: list[tuple[bytes, int, int]], rules: list[tuple[str, list[bytes]]]) -> list[tuple[str, int, int]]:
     """Licences stated by a sequence of sentences; each sentence serves the first longest rule that fits at it."""
     notices, at, names = [], 0, [name for name, _, _ in found]
     ordered = sorted(rules, key=lambda r: -len(r[1]))
@@ -129,10 +178,11 @@ def find_licenses(df: DataFrame, text: str = "text", keep: list[str] | None = No
     """
     def scan(texts: list[bytes]) -> list[pa.Array]:
         book, rows = SentenceBook(sentences), []
+        cut_rules = book.rules(rules)
         for text in texts:
             place = lambda byte, text=text: len(text[:byte].decode("utf-8", "replace"))
             rows.append([{"license": name, "start": place(a), "end": place(b)}
-                         for name, a, b in match_rules(book.find(text), rules)])
+                         for name, a, b in match_rules(book.find(text), cut_rules)])
         notice = pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         return [pa.array(rows, pa.list_(notice))]
 
