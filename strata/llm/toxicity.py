@@ -10,6 +10,7 @@ most telling words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.decontaminate import words_of
 from strata.llm.storage import stored
-from strata.llm.texts import numbered, with_text_columns
+from strata.llm.texts import numbered, text_chunks, with_text_columns
 
 ORDER = 6
 DISCOUNT = 0.75
-# Toxic documents that the models are fitted on, at most, and twice as many ordinary ones.
-SAMPLE = 4000
+# Toxic documents that are kept back to turn scores into chances, at most, and twice as many ordinary ones.
+SAMPLE = 800
 # Word scores a worker remembers; it starts afresh beyond that.
 REMEMBERED = 300_000
 
@@ -131,14 +132,20 @@ def fit_logistic(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and ordinary documents the words with each run stand."""
     for batch in batches:
-        runs, toxic = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            runs.append(spelling(list(set(words_of(text or b""))))[0])
-            toxic.append(np.full(len(runs[-1]), label))
-        found, place = np.unique(np.concatenate(runs), return_inverse=True)
-        bad = np.bincount(place, np.concatenate(toxic), len(found)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(bad), pa.array(np.bincount(place, minlength=len(found)) - bad)],
+        documents = Counter(), Counter()
+        for start, stop in text_chunks(batch.column(0)):
+            rows = batch.slice(start, stop - start)
+            for text, label in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+                documents[label].update(set(words_of(text or b"")))
+        words = list(documents[0].keys() | documents[1].keys())
+        if not words:
+            continue
+        runs, sizes = spelling(words)
+        found, place = np.unique(runs, return_inverse=True)
+        ordinary, toxic = (np.bincount(place, np.repeat([seen[w] for w in words], sizes)).astype(np.int64) for seen in documents)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(toxic), pa.array(ordinary)],
                                          names=["run", "toxic", "ordinary"])
 
 
@@ -146,22 +153,24 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
                  label: str = "toxic", sample: int = SAMPLE) -> SpellingModel:
     """Learn from the documents that ``labels`` marks 1 or 0.
 
-    At most ``sample`` toxic and twice as many ordinary documents are used, those
-    whose keys have the lowest hashes; so the model's size is bounded, whatever
-    the size of the corpus.  A fifth of them is kept back to turn word scores
-    into chances.  Rows with a null key or another label are ignored, and a
-    document labelled twice is toxic if any label says so.  Without documents of
-    both classes every text scores one half.
+    Every such document counts towards the models, but for a fifth that is kept
+    back to turn word scores into chances: at most ``sample`` toxic and twice as
+    many ordinary ones, those whose keys have the lowest hashes.  The models grow
+    with the spellings in the corpus, and must fit into memory.  Rows with a null
+    key or another label are ignored, and a document labelled twice is toxic if
+    any label says so.  Without documents of both classes every text scores one
+    half.
     """
-    marked = (labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1))
-              .groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("long").alias("_label"))
-              .withColumn("_order", F.xxhash64("_key")))
-    chosen = (marked.filter("_label = 1").orderBy("_order", "_key").limit(sample)
-              .unionAll(marked.filter("_label = 0").orderBy("_order", "_key").limit(2 * sample)))
-    chosen = stored(chosen, "toxicity-keys")
-    taught = stored(documents.select(F.col(key).alias("_key"), F.col(text).cast("binary").alias("_text"))
-                    .join(F.broadcast(chosen), "_key").select("_text", "_label", "_order"), "toxicity-sample")
-    counts = (taught.filter("pmod(_order, 5) != 0").select("_text", "_label")
+    marked = stored(labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1))
+                    .groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("long").alias("_label")), "toxicity-labels")
+    fifth = marked.withColumn("_order", F.xxhash64("_key")).filter("pmod(_order, 5) = 0")
+    back = stored(fifth.filter("_label = 1").orderBy("_order", "_key").limit(sample)
+                  .unionAll(fifth.filter("_label = 0").orderBy("_order", "_key").limit(2 * sample))
+                  .select("_key", "_label"), "toxicity-kept-back")
+    texts = documents.select(F.col(key).alias("_key"), F.col(text).cast("binary").alias("_text"))
+    taught = marked.join(F.broadcast(back.select("_key")), "_key", "left_anti")
+    # Labels grow with the corpus, so they are never copied to every worker.
+    counts = (texts.join(taught.hint("merge"), "_key").select("_text", "_label")
               .mapInArrow(_run_counts, "run long, toxic long, ordinary long")
               .groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toPandas()
     counts = counts.sort_values("run")
@@ -170,7 +179,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
         return SpellingModel(none, none.astype(float), none, none.astype(float), 0.0, 0.0)
     model = fit_spelling(*(counts[c].to_numpy().astype(np.int64) for c in ("run", "toxic", "ordinary")))
     held = documents.sparkSession.sparkContext.broadcast(model)
-    tried = with_text_columns(taught.filter("pmod(_order, 5) = 0"), "_text", "value double",
+    tried = with_text_columns(texts.join(F.broadcast(back), "_key"), "_text", "value double",
                               lambda texts: [pa.array(most_telling(texts, held.value))], ["_label"]).toPandas()
     slope, offset = fit_logistic(tried.value.to_numpy(), tried._label.to_numpy() == 1)
     return replace(model, slope=slope, offset=offset, known={})
