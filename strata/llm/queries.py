@@ -17,6 +17,7 @@ from strata.llm.suffix_dedup import without_repeats
 from strata.llm.toxicity import fit_toxicity, score_toxicity
 from strata.llm.url_filter import UrlRule, host_rule, judge_urls
 from strata.llm.warc import read_records, write_archives
+from strata.llm.word_runs import find_runs
 from strata.session import work_dir
 from strata.sources.files import read_table
 
@@ -128,3 +129,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_runs(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document, the run with the most repeats, and digests of all runs and of what is left."""
+    found = find_runs(documents, keep=["doc_id"])
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.concat_ws("", F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))))
+    return found.select("doc_id", "n_words", "collapsed", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                        F.sha2(listed.cast("binary"), 256).alias("runs_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256",
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"), "n_words")

@@ -36,8 +36,8 @@ def with_text_columns(df: DataFrame, text: str, added: str, compute: Callable[[l
     """
     fields = StructType.fromDDL(added)
     kept = [c for c in (df.columns if keep is None else keep) if c not in fields.names]
-    rows = df.select(*kept, F.col(text).cast("binary").alias("_text") if text not in kept else F.lit(None).alias("_text"))
-    source = text if text in kept else "_text"
+    source = text if text in kept else "_".join(["_text", *kept])
+    rows = df.select(*kept, *[F.col(text).cast("binary").alias(source)] * (text not in kept))
     names = [*kept, *fields.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
