@@ -11,6 +11,7 @@ from strata.llm.bpe import decode_ids, encode_texts
 from strata.llm.decontaminate import find_passages
 from strata.llm.embeddings import vector_groups
 from strata.llm.licenses import find_licenses
+from strata.llm.packing import packed, token_pieces
 from strata.llm.secrets import FORMS, find_secrets
 from strata.llm.simhash import near_duplicate_groups
 from strata.llm.suffix_dedup import without_repeats
@@ -60,9 +61,9 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
 
 
-def vocabulary_path() -> str:
-    """The multilingual byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def vocabulary_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
+    """A vocabulary, by default the multilingual byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -143,3 +144,9 @@ def word_runs(documents: DataFrame) -> DataFrame:
         "doc_id", "n_runs", "best.start", "best.length", "best.period",
         F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256",
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"), "n_words")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in as few training sequences of 1024 tokens as possible."""
+    pieces = token_pieces(read_table(spark, root, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"), 1024, keep=["doc_id"])
+    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
