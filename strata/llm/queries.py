@@ -12,6 +12,7 @@ from strata.llm.decontaminate import find_passages
 from strata.llm.embeddings import vector_groups
 from strata.llm.licenses import find_licenses
 from strata.llm.packing import packed, token_pieces
+from strata.llm.phrases import find_phrases
 from strata.llm.secrets import FORMS, find_secrets
 from strata.llm.simhash import near_duplicate_groups
 from strata.llm.suffix_dedup import without_repeats
@@ -150,3 +151,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in as few training sequences of 1024 tokens as possible."""
     pieces = token_pieces(read_table(spark, root, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"), 1024, keep=["doc_id"])
     return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that most belong together."""
+    return find_phrases(read_table(spark, root, "documents"), longest=3, least=10, share=50, top=2000)

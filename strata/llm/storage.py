@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import work_dir
 
@@ -16,3 +16,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replacing(df: DataFrame, name: str, earlier: str | None) -> tuple[DataFrame, str]:
+    """Like ``stored``, for a table that takes the place of ``earlier`` and may be made from it; also returns its folder."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    if earlier is not None:
+        remove(df.sparkSession, earlier)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the running job made in the shared work folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
