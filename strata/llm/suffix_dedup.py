@@ -80,9 +80,11 @@ def contexts(text: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int
     start, anchor = starts[cut], anchor[cut]
     size = np.diff(np.append(cut, len(starts))) - 1 + length
     whole = hashes[128]
-    mix = mixed(whole[start]) * factors[1] + mixed(whole[start + (size - 128) // 2]) * factors[2]
-    mix += mixed(whole[start + size - 128]) * factors[3] + ((anchor - start) << 32 | size).astype(np.uint64) * factors[4]
-    return piece[anchor], mixed(mix), start, size
+    mix = mixed(((anchor - start) << 32 | size).astype(np.uint64) * factors[4])
+    # Contexts have at most 2 * length - PIECE bytes; the last pieces of shorter ones fall together.
+    for skip in range(0, 2 * length - PIECE, 128):
+        mix = mixed(mix * factors[1] + whole[start + np.minimum(skip, size - 128)])
+    return piece[anchor], mix, start, size
 
 
 def repeated_strings(parts: list[bytes], many: np.ndarray, length: int
