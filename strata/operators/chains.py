@@ -16,34 +16,29 @@ def follow_chains(nodes: DataFrame, starts: DataFrame, max_steps: int | None = N
     ``nodes`` has ``id, succ, weight`` (``succ`` null, or not a node, at a chain's end);
     ``starts`` has ``id``.  Returns per start: ``steps`` (nodes visited, start
     included), ``total`` (sum of their weights) and ``last`` (the final node).
-    Every live walk advances one node per iteration through a join with
-    ``nodes``; each walk carries the ids it has visited, so a walk that runs
-    into a cycle stops at the first repeat.  Finished walks are set aside, so
-    later iterations only touch live ones, and each iteration's live set is
-    checkpointed to keep plans short.
+    Every live walk advances one node per iteration through one join with the
+    table of steps, which is made once; each walk carries the ids it has visited,
+    so a walk that runs into a cycle stops at the first repeat.  Finished walks
+    are set aside, so later iterations only touch live ones, and each iteration's
+    walks are checkpointed to keep plans short.
     """
     checkpoint_root(nodes.sparkSession)
-    known = nodes.select(F.col("id").alias("succ"), F.lit(True).alias("_known"))
-    succ = (nodes.select(F.col("id").alias("cur"), "succ").join(known, "succ", "left")
-            .select("cur", F.when(F.col("_known"), F.col("succ")).alias("succ")))
-    weight = nodes.select(F.col("id").alias("succ"), F.col("weight").alias("w"))
-    live = (starts.join(nodes, "id")
-            .select(F.col("id").alias("start"), F.col("id").alias("cur"), F.array("id").alias("seen"),
-                    F.lit(1).cast("bigint").alias("steps"),
-                    F.coalesce(F.col("weight"), F.lit(0)).cast("bigint").alias("total"))
-            .checkpoint(eager=True))
+    weight = F.coalesce(F.col("weight"), F.lit(0)).cast("bigint")
+    known = nodes.select(F.col("id").alias("succ"), weight.alias("w"), F.lit(True).alias("_known"))
+    steps = (nodes.select(F.col("id").alias("cur"), "succ").join(known, "succ", "left")
+             .select("cur", F.when(F.col("_known"), F.col("succ")).alias("succ"), "w").checkpoint(eager=True))
+    live = starts.join(nodes, "id").select(F.col("id").alias("start"), F.col("id").alias("cur"), F.array("id").alias("seen"),
+                                           F.lit(1).cast("bigint").alias("steps"), weight.alias("total"))
     finished = []
     step = 0
     while max_steps is None or step < max_steps:
         step += 1
-        moved = live.join(succ, "cur", "left").checkpoint(eager=True)
+        moved = live.join(steps, "cur", "left").checkpoint(eager=True)
         ends = F.col("succ").isNull() | F.array_contains("seen", F.col("succ"))
         finished.append(moved.filter(ends).select("start", "steps", "total", F.col("cur").alias("last")))
-        live = (moved.filter(~ends).join(weight, "succ", "left")
+        live = (moved.filter(~ends)
                 .select("start", F.col("succ").alias("cur"), F.array_append("seen", F.col("succ")).alias("seen"),
-                        (F.col("steps") + 1).alias("steps"),
-                        (F.col("total") + F.coalesce(F.col("w"), F.lit(0))).alias("total"))
-                .checkpoint(eager=True))
+                        (F.col("steps") + 1).alias("steps"), (F.col("total") + F.col("w")).alias("total")))
         if live.isEmpty():
             break
     return reduce(DataFrame.unionByName, finished)

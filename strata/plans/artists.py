@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.jsonparse import with_parsed
+from strata.operators.neighbours import with_neighbour
 from strata.operators.rowids import assign_row_ids
 from strata.session import checkpoint_root, work_dir
 from strata.sources.files import read_table
@@ -96,6 +97,36 @@ def artist_genre_counts(responses: DataFrame) -> DataFrame:
     return per_artist.groupBy("genre").agg(F.count(F.lit(1)).alias("artists"), F.sum("n").alias("items"))
 
 
+def artist_list_changes(responses: DataFrame) -> DataFrame:
+    """Artists that entered, left, rose or fell between each account's consecutive usable responses.
+
+    An artist's place in a list is its first one there; items without an id are
+    ignored, and an empty list is a list.  The earlier list is handed on to the
+    later response, where both meet by response and artist, so that no account's
+    history is gathered in one task.
+    """
+    checkpoint_root(responses.sparkSession)
+    usable = (parse_bodies(responses).filter(F.col("items").isNotNull())
+              .select("account_id", "response_id", "fetched_at", "items").checkpoint(eager=True))
+    places = (flatten_items(usable).filter(F.col("artist_id").isNotNull())
+              .groupBy("response_id", "artist_id").agg(F.min("item_pos").alias("place")))
+    lists = with_neighbour(usable.select("account_id", "response_id", "fetched_at"), "account_id", ["fetched_at", "response_id"],
+                           {"before": "response_id"}).filter(F.col("before").isNotNull())
+    none = F.lit(None).cast("int")
+    sides = lists.select("account_id", "response_id", F.explode(F.array(
+        F.struct(F.col("before").alias("of"), F.lit(False).alias("late")),
+        F.struct(F.col("response_id").alias("of"), F.lit(True).alias("late")))).alias("side"))
+    met = (places.withColumnRenamed("response_id", "of")
+           .join(sides.select("account_id", "response_id", "side.*"), "of")
+           .groupBy("account_id", "response_id", "artist_id")
+           .agg(F.max(F.when(F.col("late"), none).otherwise(F.col("place"))).alias("old_position"),
+                F.max(F.when(F.col("late"), F.col("place"))).alias("new_position")))
+    old, new = F.col("old_position"), F.col("new_position")
+    change = F.when(old.isNull(), "entered").when(new.isNull(), "left").when(new < old, "up").otherwise("down")
+    return (met.filter(~old.eqNullSafe(new))
+            .select("account_id", "response_id", "artist_id", "old_position", "new_position", change.alias("change")))
+
+
 def _last_key(spark: SparkSession, target: str) -> int:
     try:
         value = spark.read.parquet(target).agg(F.max("my_top_artist")).first()[0]
@@ -160,6 +191,10 @@ def artist_genre_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return artist_genre_counts(_responses(spark, root))
 
 
+def artist_list_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return artist_list_changes(_responses(spark, root))
+
+
 def artist_load_job(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "artist_load")
     return artist_load(_responses(spark, root), f"{folder}/artists", f"{folder}/quarantine")
@@ -197,3 +232,16 @@ ARTIST_GENRE_COUNTS_SQL = ITEMS_CTE + """
 , g AS (SELECT artist_id, unnest(genres) AS genre FROM flat WHERE artist_id IS NOT NULL)
 SELECT genre, count(DISTINCT artist_id) AS artists, count(*) AS items FROM g WHERE genre IS NOT NULL GROUP BY 1
 """
+
+ARTIST_LIST_CHANGES_SQL = ITEMS_CTE + """
+, r AS (SELECT account_id, p.response_id, lag(p.response_id) OVER (PARTITION BY account_id ORDER BY p.fetched_at, p.response_id) AS before
+        FROM parsed p JOIN artist_responses a ON a.response_id = p.response_id),
+l AS (SELECT response_id, artist_id, min(item_pos) AS place FROM flat WHERE artist_id IS NOT NULL GROUP BY 1, 2),
+old AS (SELECT r.account_id, r.response_id, l.artist_id, l.place FROM r JOIN l ON l.response_id = r.before),
+new AS (SELECT r.account_id, r.response_id, l.artist_id, l.place FROM r JOIN l ON l.response_id = r.response_id
+        WHERE r.before IS NOT NULL)
+SELECT account_id, response_id, artist_id, old.place AS old_position, new.place AS new_position,
+       CASE WHEN old.place IS NULL THEN 'entered' WHEN new.place IS NULL THEN 'left'
+            WHEN new.place < old.place THEN 'up' ELSE 'down' END AS change
+FROM old FULL JOIN new USING (account_id, response_id, artist_id) WHERE old.place IS DISTINCT FROM new.place
+"""

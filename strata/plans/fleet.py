@@ -248,6 +248,76 @@ def fleet_vehicle_daily_distance(lines: DataFrame) -> DataFrame:
                  F.round(F.coalesce(F.sum("step"), F.lit(0.0)), 6).alias("distance_km")))
 
 
+# Length of the shortest time block that positions are grouped by, in microseconds: an hour.
+BLOCK_MICROS = 3_600_000_000
+
+
+def _blocks(start: Column, finish: Column) -> Column:
+    """``(level, block, whole)`` for blocks that together cover a span of microseconds.
+
+    A block of level n lasts 2^n hours.  A whole one lies within the span, and at
+    most two of each level are needed; the hours in which the span starts or
+    finishes are covered in part.
+    """
+    def hour(t: Column) -> Column:
+        return F.call_function("div", t - F.pmod(t, F.lit(BLOCK_MICROS)), F.lit(BLOCK_MICROS))
+
+    def ceil_shift(x: Column, n: Column) -> Column:
+        return -F.call_function("shiftright", -x, n)
+
+    first, last = -hour(-start), hour(finish)
+
+    def of_level(n: Column) -> Column:
+        low, high = ceil_shift(first, n), F.call_function("shiftright", last, n)
+        return F.array_compact(F.array(
+            F.when((low < high) & (F.pmod(low, F.lit(2)) == 1), F.struct(n.alias("level"), low.alias("block"), F.lit(True).alias("whole"))),
+            F.when((low < high) & (F.pmod(high, F.lit(2)) == 1),
+                   F.struct(n.alias("level"), (high - 1).alias("block"), F.lit(True).alias("whole")))))
+
+    ends = F.array_distinct(F.array(hour(start), last))
+    partly = F.transform(ends, lambda b: F.struct(F.lit(0).alias("level"), b.alias("block"), F.lit(False).alias("whole")))
+    partly = F.filter(partly, lambda b: (b["block"] < first) | (b["block"] == last) & (F.pmod(finish, F.lit(BLOCK_MICROS)) > 0))
+    return F.concat(partly, F.flatten(F.transform(F.sequence(F.lit(0), F.lit(40)), of_level)))
+
+
+def fleet_period_vehicles(lines: DataFrame) -> DataFrame:
+    """For each current operating period, the vehicles of its organisation that reported a position while it ran.
+
+    The last line of a period counts, unless it deletes it or lacks a time.
+    Positions and periods meet by organisation and block of time.  A period is
+    cut into few blocks, however long it lasts: for those that lie within it, each vehicle seen
+    there is kept once, and only in its first and last hour are times compared.
+    """
+    checkpoint_root(lines.sparkSession)
+    loc = F.struct(F.col("j.event").alias("event"), F.col("j.organization_id").alias("organization_id"),
+                   F.col("start_ts").alias("start"), F.col("finish_ts").alias("finish"))
+    needed = (classify_lines(lines)
+              .select("file_key", "line_no", F.col("j.on").alias("on"), F.col("j.data.id").alias("id"), loc.alias("line"),
+                      F.when(_usable() & F.col("to_positions"), F.unix_micros("location_at")).alias("t"))
+              .filter((F.col("on") == "operating_period") & F.col("id").isNotNull() | F.col("t").isNotNull())
+              .checkpoint(eager=True))
+    periods = (needed.filter(F.col("on") == "operating_period").groupBy(F.col("id").alias("period_id"))
+               .agg(F.max_by("line", F.struct("file_key", "line_no")).alias("line")).select("period_id", "line.*")
+               .filter(~F.col("event").eqNullSafe("delete") & F.col("start").isNotNull() & F.col("finish").isNotNull())
+               .drop("event").checkpoint(eager=True))
+    spans = (periods.select("period_id", "organization_id", F.unix_micros("start").alias("s"), F.unix_micros("finish").alias("f"))
+             .filter("s < f").select("*", F.explode(_blocks(F.col("s"), F.col("f"))).alias("b"))
+             .select("period_id", "organization_id", "s", "f", "b.*").checkpoint(eager=True))
+    highest = spans.agg(F.coalesce(F.max("level"), F.lit(0))).first()[0]
+    seen = (needed.filter(F.col("t").isNotNull())
+            .select("line.organization_id", F.col("id").alias("vehicle_id"), "t",
+                    F.call_function("div", F.col("t") - F.pmod("t", F.lit(BLOCK_MICROS)), F.lit(BLOCK_MICROS)).alias("hour")))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(highest))).alias("level")
+    present = (seen.select("organization_id", "vehicle_id", "hour").distinct().select("*", levels)
+               .select("organization_id", "vehicle_id", "level", F.expr("shiftright(hour, level)").alias("block")).distinct())
+    within = spans.filter("whole").join(present, ["organization_id", "level", "block"]).select("period_id", "vehicle_id")
+    partly = (spans.filter("not whole").join(seen.withColumnRenamed("hour", "block"), ["organization_id", "block"])
+              .filter("s <= t and t < f").select("period_id", "vehicle_id"))
+    counts = within.unionAll(partly).distinct().groupBy("period_id").agg(F.count(F.lit(1)).alias("vehicles"))
+    return (periods.join(counts, "period_id", "left")
+            .select("period_id", "organization_id", "start", "finish", F.coalesce("vehicles", F.lit(0)).alias("vehicles")))
+
+
 def ingest_after_cursor(lines: DataFrame, cursor: str | None) -> DataFrame:
     """Lines of files whose key sorts strictly after ``cursor`` (all files when None)."""
     if cursor is None:
@@ -374,6 +444,10 @@ def fleet_vehicle_daily_distance_job(spark: SparkSession, root: str) -> DataFram
     return fleet_vehicle_daily_distance(_lines(spark, root))
 
 
+def fleet_period_vehicles_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_period_vehicles(_lines(spark, root))
+
+
 def fleet_ingest_after_cursor_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_after_cursor(_lines(spark, root), "data/2024-04-01T00-00-00")
 

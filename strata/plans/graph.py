@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.bfs import bfs_distances, bfs_levels
+from strata.operators.influence import influence
+from strata.operators.triangles import triangle_counts
 from strata.session import checkpoint_root
 from strata.sources.files import read_table
 
@@ -87,6 +89,31 @@ def graph_separation(edges: DataFrame, source: int, target: int, max_depth: int
     return into.agg(F.lit(depth).cast("int").alias("distance"), F.count(F.lit(1)).alias("directions"))
 
 
+def _vertices(edges: DataFrame) -> DataFrame:
+    """Every id at either end of an edge, once."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).filter(F.col("id").isNotNull()).distinct()
+
+
+def graph_influence(edges: DataFrame, names: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of every vertex, with its name (null if it has none).
+
+    Repeated edges count once and self loops not at all, so a vertex that only
+    links to itself is an isolated one.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.filter("src != dst").distinct().checkpoint(eager=True)
+    scores = influence(_vertices(edges), links, damping)
+    return scores.join(_names(names), "id", "left").select("id", "name", "score")
+
+
+def graph_clustering(edges: DataFrame) -> DataFrame:
+    """Per vertex: distinct neighbours, triangles, and the share of its neighbour pairs that know each other."""
+    found = _vertices(edges).join(triangle_counts(edges), "id", "left").fillna(0, ["neighbours", "triangles"])
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return found.select("id", "neighbours", "triangles",
+                        F.when(pairs > 0, F.col("triangles") / pairs).otherwise(0.0).alias("clustering"))
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "hero_lines")
 
@@ -123,6 +150,14 @@ def graph_separation_job(spark: SparkSession, root: str) -> DataFrame:
     return graph_separation(graph_edges(_lines(spark, root)), 5306, 14, 10)
 
 
+def graph_influence_job(spark: SparkSession, root: str) -> DataFrame:
+    return graph_influence(graph_edges(_lines(spark, root)), _hero_names(spark, root))
+
+
+def graph_clustering_job(spark: SparkSession, root: str) -> DataFrame:
+    return graph_clustering(graph_edges(_lines(spark, root)))
+
+
 TOKENS_CTE = """
 WITH toks AS (
   SELECT line_no, list_filter(string_split(value, ' '), lambda t: t <> '') AS t FROM hero_lines),
@@ -178,3 +213,14 @@ SELECT CAST((SELECT distance FROM t) AS INTEGER) AS distance,
        (SELECT count(*) FROM raw_edges e JOIN dist d ON d.id = e.src
         WHERE e.dst = 14 AND d.distance = (SELECT distance FROM t) - 1) AS directions
 """
+
+GRAPH_CLUSTERING_SQL = TOKENS_CTE + """
+, v AS (SELECT src AS id FROM lines UNION SELECT dst FROM edges),
+n AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+k AS (SELECT a AS id, count(*) AS neighbours FROM n GROUP BY 1),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM n x JOIN n y ON y.a = x.a AND y.b > x.b JOIN n z ON z.a = x.b AND z.b = y.b
+      GROUP BY 1)
+SELECT v.id, coalesce(k.neighbours, 0) AS neighbours, coalesce(t.triangles, 0) AS triangles,
+       CASE WHEN k.neighbours > 1 THEN coalesce(t.triangles, 0) / (k.neighbours * (k.neighbours - 1) / 2.0) ELSE 0.0 END AS clustering
+FROM v LEFT JOIN k ON k.id = v.id LEFT JOIN t ON t.id = v.id
+"""

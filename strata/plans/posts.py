@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.jsonparse import with_parsed
-from strata.operators.spread import spread
+from strata.operators.skew import shuffle_parts
 from strata.plans.words import UNICODE_SEPARATORS
 from strata.sources.files import read_table
 
@@ -47,7 +47,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
 
 def text_word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
     """Unicode lower-case, split on non-word runs, drop empty words, count."""
-    return (spread(texts).select(F.explode(F.split(F.lower(F.col(column)), UNICODE_SEPARATORS)).alias("word"))
+    return (texts.select(F.explode(F.split(F.lower(F.col(column)), UNICODE_SEPARATORS)).alias("word"))
             .filter(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
@@ -58,8 +58,12 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
 
 
 def post_word_count(lines: DataFrame) -> DataFrame:
-    """Word frequencies over distinct posts (a redelivered post counts once)."""
-    return text_word_counts(distinct_posts(parse_posts(lines)))
+    """Word frequencies over distinct posts (a redelivered post counts once).
+
+    Posts are dealt over all tasks by id, so that few long texts do not end up in one.
+    """
+    posts = parse_posts(lines).select("post_id", "line_id", "text").repartition(shuffle_parts(lines.sparkSession), "post_id")
+    return text_word_counts(distinct_posts(posts))
 
 
 def post_distinct_authors_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

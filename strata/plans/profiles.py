@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.asof import latest_before
+from strata.operators.neighbours import with_neighbour
 from strata.session import checkpoint_root
 from strata.sources.files import read_table
 
@@ -94,6 +95,21 @@ def profile_churn(requests: DataFrame) -> DataFrame:
                  F.count(F.when((op == "get") & (F.col("status") == NOT_FOUND), 1)).alias("missed_gets")))
 
 
+def profile_history(requests: DataFrame) -> DataFrame:
+    """Every version of every user's record and when it was valid; the last one has no end.
+
+    A create or successful update starts a version if it changes the stored
+    record in any field.  Users' logs are sorted and numbered over all tasks, so
+    a busy user's requests and versions are spread like any others.
+    """
+    writes = replay(requests).filter("is_write").select("user_id", "seq", "received_at", "rec")
+    compared = with_neighbour(writes, "user_id", ["seq"], {"_before": "rec"})
+    changed = compared.filter(~F.col("rec").eqNullSafe(F.col("_before"))).drop("_before")
+    versions = with_neighbour(changed, "user_id", ["seq"], {"valid_to": "received_at", "_next": "seq"}, step=1, position="version")
+    return versions.select("user_id", "version", "rec.name", "rec.email", "rec.age", F.col("received_at").alias("valid_from"),
+                           "valid_to", F.col("_next").isNull().alias("is_current"))
+
+
 def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "profile_requests")
 
@@ -116,6 +132,10 @@ def profile_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
     return profile_outcomes(_requests(spark, root))
 
 
+def profile_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return profile_history(_requests(spark, root))
+
+
 REPLAY_CTE = """
 WITH r AS (
   SELECT seq, received_at, user_id, lower(trim(op)) AS op, coalesce(name, '') AS name, coalesce(email, '') AS email,
@@ -166,3 +186,12 @@ SELECT CAST(received_at AS DATE) AS day,
        count(*) FILTER (WHERE op = 'get' AND status = 'NOT_FOUND') AS missed_gets
 FROM s GROUP BY 1
 """
+
+PROFILE_HISTORY_SQL = REPLAY_CTE + """
+, c AS (SELECT *, lag(seq) OVER p AS before, lag(name) OVER p AS old_name, lag(email) OVER p AS old_email, lag(age) OVER p AS old_age
+        FROM w WINDOW p AS (PARTITION BY user_id ORDER BY seq)),
+d AS (SELECT * FROM c WHERE before IS NULL OR name <> old_name OR email <> old_email OR age <> old_age)
+SELECT user_id, row_number() OVER v AS version, name, email, age, received_at AS valid_from,
+       lead(received_at) OVER v AS valid_to, lead(seq) OVER v IS NULL AS is_current
+FROM d WINDOW v AS (PARTITION BY user_id ORDER BY seq)
+"""

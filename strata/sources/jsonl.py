@@ -44,14 +44,14 @@ def key_below(path_col: str, root: str) -> Column:
     return F.expr(f"substr({path_col}, instr({path_col}, '/{folder}/') + {len(folder) + 2})")
 
 
-def split_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """``file_key, line_no, value`` from whole-file rows (``value`` and ``_metadata``).
+def split_file_lines(files: DataFrame, key: Column) -> DataFrame:
+    """``file_key, line_no, value`` from rows that hold a whole file in ``value``, with the file's ``key``.
 
     A file is split on newlines, so line numbers are exact and blank lines
     are kept; the final newline does not make an extra line.
     """
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (files.select(key_below("_metadata.file_path", root).alias("file_key"),
+    return (files.select(key.alias("file_key"),
                          F.posexplode(F.split(body, "\n")).alias("pos", "value"))
             .select("file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
 
@@ -64,6 +64,7 @@ def read_landed_lines(spark: SparkSession, landing: str, cursor: str | None = No
     """
     files = (spark.read.format("text").option("wholetext", "true")
              .option("recursiveFileLookup", "true").load(landing))
+    key = key_below("_metadata.file_path", landing)
     if cursor is not None:
-        files = files.filter(key_below("_metadata.file_path", landing) > F.lit(cursor))
-    return split_file_lines(files, landing)
+        files = files.filter(key > F.lit(cursor))
+    return split_file_lines(files, key)

@@ -36,13 +36,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
      .partitionBy("batch_id").format(fmt).save(path))
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest ``batch_id`` partition under ``path``.
+def latest_batch(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The rows of the newest ``batch_id`` partition under ``path``, with the declared ``columns`` (DDL).
 
     Complete-mode results are written once per batch; the newest batch holds
-    the current answer.
+    the current answer.  A stream that has had no rows yet gives none.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.schema(f"{columns}, batch_id bigint").parquet(path)
     return table.filter(F.col("batch_id") == table.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 

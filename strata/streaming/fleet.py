@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import fleet
-from strata.sources.jsonl import split_file_lines
+from strata.sources.jsonl import key_below, split_file_lines
 from strata.streaming.common import run_available
 
 
@@ -22,7 +23,7 @@ def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int |
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return split_file_lines(reader.load(landing), landing)
+    return split_file_lines(reader.load(landing), key_below("_metadata.file_path", landing))
 
 
 def _output_schemas(spark: SparkSession) -> dict:
@@ -39,6 +40,14 @@ def _output_schemas(spark: SparkSession) -> dict:
     return {name: df.withColumn("load_key", F.lit("")).schema for name, df in frames.items()}
 
 
+def _output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """One output so far; without rows if no file has landed yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def stream_fleet_ingest(lines: DataFrame, checkpoint: str, sink_root: str) -> DataFrame:
     """Route every landed file once into the five outputs under ``sink_root``.
 
@@ -58,8 +67,7 @@ def stream_fleet_ingest(lines: DataFrame, checkpoint: str, sink_root: str) -> Da
     query = (lines.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_available(query)
-    schemas = _output_schemas(spark)
-    tables = {name: spark.read.schema(schemas[name]).parquet(f"{sink_root}/{name}") for name in fleet.OUTPUTS}
+    tables = {name: _output(spark, f"{sink_root}/{name}", schema) for name, schema in _output_schemas(spark).items()}
     cursor = tables["archive"].agg(F.max("source_key")).scalar()
     counts = [tables[name].agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"))
               for name in fleet.OUTPUTS]

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.jsonparse import is_json
 from strata.operators.joins import bounded_broadcast
-from strata.plans.posts import is_blank, parse_posts, text_word_counts
+from strata.operators.topn import top_n_per_group
+from strata.plans.posts import is_blank, parse_posts
+from strata.plans.words import UNICODE_SEPARATORS
 from strata.session import work_dir
 from strata.sources.schemas import POST_LINES
-from strata.streaming.common import latest_batch, run_available, table_stream, write_batch
+from strata.streaming.common import file_stream, latest_batch, run_available, table_stream, write_batch
 
 # Keyword rules of the sample job: (rule id, rule text), and the ids removed.
 SAMPLE_RULES = [("1", "dalan el"), ("2", "#rin"), ("3", "zu ner"), ("4", "ven"), ("5", "mitor ka")]
@@ -106,19 +110,87 @@ def stream_rule_filter(lines: DataFrame, rules: DataFrame | Callable[[], DataFra
     return lines.sparkSession.read.schema("line_id bigint, post_id string, rule_id string").parquet(output)
 
 
-def stream_post_word_count(lines: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Word counts over distinct posts; seen post ids are kept in streaming state,
-    so a redelivered post is counted once across batches and restarts."""
-    posts = parse_posts(lines).select("post_id", "text").dropDuplicates(["post_id"])
-    counts = text_word_counts(posts)
+# A hashtag without its sign.
+HASHTAG = r"#([\p{L}\p{N}_]+)"
+
+# What a post adds to a count, or takes back from it.
+CHANGES = "hour string, value string, change int"
+
+
+def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the earliest line of one post; a line that turns out to be earlier replaces what the post has added so far."""
+    known = state.get if state.exists else None
+    first = known
+    for lines in batches:
+        line = lines.loc[lines["line_id"].idxmin()]
+        if first is None or line["line_id"] < first[0]:
+            first = (int(line["line_id"]), line["hour"], line["value"])
+    if first != known:
+        state.update(first)
+        changes = [(first[1], first[2], 1)] + ([(known[1], known[2], -1)] if known else [])
+        yield pd.DataFrame([c for c in changes if c[1]], columns=["hour", "value", "change"]).astype({"change": "int32"})
+
+
+def first_line_changes(posts: DataFrame, folder: str) -> DataFrame:
+    """A stream of what each post's first line adds (``hour, value, change``), from ``post_id, line_id, hour, value``.
+
+    The first line of every post seen so far is kept in state, so a redelivered
+    post adds nothing, in whichever batch and order its lines arrive.  All
+    changes available now are written under ``folder`` and returned as a new
+    stream of files, which a second query can aggregate further.
+    """
+    changes = posts.groupBy("post_id").applyInPandasWithState(
+        keep_first, CHANGES, "line_id long, hour string, value string", "append", GroupStateTimeout.NoTimeout)
+    run_available(changes.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+                  .option("path", f"{folder}/changes").trigger(availableNow=True).start())
+    spark = posts.sparkSession
+    return file_stream(spark, f"{folder}/changes", spark.createDataFrame([], CHANGES).schema)
+
+
+def stream_post_word_count(lines: DataFrame, folder: str) -> DataFrame:
+    """Word counts over distinct posts, each with the text of its first line, across batches and restarts.
+
+    State, checkpoints and results are kept under ``folder``.
+    """
+    posts = parse_posts(lines).select("post_id", "line_id", F.lit("").alias("hour"), F.col("text").alias("value"))
+    words = (first_line_changes(posts, f"{folder}/first")
+             .select(F.explode(F.split(F.lower("value"), UNICODE_SEPARATORS)).alias("word"), "change").filter("word != ''"))
+    counts = words.groupBy("word").agg(F.sum("change").alias("count"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        write_batch(batch.filter("count > 0"), f"{folder}/counts", batch_id)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(emit)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     run_available(query)
-    return latest_batch(lines.sparkSession, output).select("word", "count")
+    return latest_batch(lines.sparkSession, f"{folder}/counts", "word string, count bigint")
+
+
+def stream_trending_hashtags(lines: DataFrame, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` hashtags that most posts of each hour use, kept current over the stream.
+
+    A post counts in the hour in which its first line arrived, once for each of its
+    hashtags, whatever their case.  Posts' first lines and one counter per hour and hashtag
+    are kept in state; after every batch the whole ranking is written, and the
+    latest one is the current answer.  Everything is kept under ``folder``, where a
+    restart goes on.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(HASHTAG), F.lit(1)), F.lower))
+    posts = parse_posts(lines).select(
+        "post_id", "line_id", F.date_trunc("hour", "received_at").cast("timestamp_ntz").cast("string").alias("hour"),
+        F.coalesce(F.concat_ws(" ", tags), F.lit("")).alias("value"))
+    counts = (first_line_changes(posts, f"{folder}/first")
+              .select("hour", F.explode(F.split("value", " ")).alias("hashtag"), "change")
+              .groupBy("hour", "hashtag").agg(F.sum("change").alias("posts")))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        best = top_n_per_group(batch.filter("posts > 0"), ["hour"], "posts", n, "row_number", tie_break=["hashtag"])
+        write_batch(best.withColumn("hour", F.col("hour").cast("timestamp_ntz")), f"{folder}/ranked", batch_id)
+
+    query = (counts.writeStream.outputMode("complete").foreachBatch(emit)
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    run_available(query)
+    return latest_batch(lines.sparkSession, f"{folder}/ranked", "hour timestamp_ntz, hashtag string, posts bigint, rank int")
 
 
 def _post_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -144,5 +216,8 @@ def stream_rule_filter_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_post_word_count_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = work_dir(spark, "stream_post_word_count")
-    return stream_post_word_count(_post_stream(spark, root), f"{folder}/checkpoint", f"{folder}/counts")
+    return stream_post_word_count(_post_stream(spark, root), work_dir(spark, "stream_post_word_count"))
+
+
+def stream_trending_hashtags_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_trending_hashtags(_post_stream(spark, root), work_dir(spark, "stream_trending_hashtags"))

@@ -33,7 +33,7 @@ def stream_trip_peak_hours(trips: DataFrame, checkpoint: str, output: str, min_y
     query = (counts.writeStream.outputMode("complete").foreachBatch(emit)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
-    return latest_batch(trips.sparkSession, output).select("month", "hour", "count", "rank")
+    return latest_batch(trips.sparkSession, output, "month int, hour int, count bigint, rank int")
 
 
 def stream_trip_peak_hours_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import fleet as FL
+from strata.sources.files import read_table
 
 Z = "2023-06-01T08:00:00.000Z"
 
@@ -154,12 +156,11 @@ def test_landed_files_read_after_cursor_feed_the_load(spark, scratch):
             f.write("".join(v + "\n" for k, _, v in LINES if k == key))
     everything = read_landed_lines(spark, landing)
     assert sorted(tuple(r) for r in everything.collect()) == sorted(LINES)
-    newer = read_landed_lines(spark, landing, "data/a.jsonl")
-    assert {r.file_key for r in newer.collect()} == {"data/b.jsonl", "data/c.jsonl"}
-    plan = newer._jdf.queryExecution().executedPlan().toString()
-    assert "file_path" in plan
     summary = {r.output: r.rows for r in FL.fleet_load(everything, f"{scratch}/sink").collect()}
     assert summary["archive"] == len(LINES)
+    newer = read_landed_lines(spark, landing, "data/a.jsonl")
+    os.remove(f"{landing}/data/a.jsonl")  # files up to the cursor are never opened
+    assert {r.file_key for r in newer.collect()} == {"data/b.jsonl", "data/c.jsonl"}
 
 
 def test_vehicle_daily_distance(spark):
@@ -174,3 +175,40 @@ def test_vehicle_daily_distance(spark):
     one_degree = 6371.0 * 3.141592653589793 / 180
     assert got["2023-06-01"][0] == 3 and got["2023-06-01"][1] == pytest.approx(one_degree, rel=1e-6)
     assert got["2023-06-02"] == (1, 0.0)
+
+
+def test_period_vehicles_match_all_pairs(spark, data_root):
+    busy = 0
+    for scale in ("sf0.1", "odd"):
+        lines = read_table(spark, os.path.join(data_root, scale), "fleet_files").select("file_key", "line_no", "value")
+        classified = FL.classify_lines(lines)
+        periods = {}
+        for r in sorted(classified.filter("j.on = 'operating_period' and j.data.id is not null")
+                        .select("file_key", "line_no", "j.data.id", "j.event", "j.organization_id", "start_ts", "finish_ts").collect()):
+            periods[r.id] = (r.event, r.organization_id, r.start_ts, r.finish_ts)
+        seen = FL.positions_of(classified.withColumn("org", F.col("j.organization_id")), keep=("org",)).collect()
+        want = {k: (org, s, f, len({p.id for p in seen if p.org == org and org is not None and s <= p["at"] < f}))
+                for k, (event, org, s, f) in periods.items() if event != "delete" and s is not None and f is not None}
+        got = {r.period_id: tuple(r)[1:] for r in FL.fleet_period_vehicles(lines).collect()}
+        assert got == want
+        busy += sum(v[3] > 0 for v in want.values())
+    assert busy
+
+
+def test_period_vehicles_of_long_short_and_odd_periods(spark):
+    # Made-up lines: periods from a second to centuries long, and positions on their edges.
+    def stamp(hour, second=0):
+        return (dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour, seconds=second)).strftime("%Y-%m-%dT%H:%M:%S.000Z")
+
+    spans = {"years": ("1970-01-01T00:00:00.000Z", "2900-06-01T00:00:00.000Z"), "hour": (stamp(3), stamp(4)),
+             "second": (stamp(5, 10), stamp(5, 11)), "night": (stamp(1, 1), stamp(9, 3599)), "none": (stamp(4), stamp(4)),
+             "back": (stamp(9), stamp(2))}
+    lines = [{"event": "create", "on": "operating_period", "at": stamp(0), "organization_id": "o",
+              "data": {"id": k, "start": s, "finish": f}} for k, (s, f) in spans.items()]
+    times = [(h, s) for h in range(12) for s in (0, 1, 10, 11, 3599)]
+    lines += [{"event": "update", "on": "vehicle", "at": stamp(0), "organization_id": "o",
+               "data": {"id": f"v{i}", "location": {"lat": 1.5, "lng": 2, "at": stamp(*t)}}} for i, t in enumerate(times)]
+    df = spark.createDataFrame([("data/a", i, json.dumps(line)) for i, line in enumerate(lines)],
+                               "file_key string, line_no int, value string")
+    got = {r.period_id: r.vehicles for r in FL.fleet_period_vehicles(df).collect()}
+    assert got == {k: sum(s <= stamp(*t) < f for t in times) for k, (s, f) in spans.items()}

@@ -110,3 +110,67 @@ def test_hub_edges_split_without_changing_distances(spark):
     split = bfs_levels(edges, 0, 6, rows_per_task=4)
     got = {r.id: d for d, level in enumerate(split) for r in level.collect()}
     assert got == bfs_model(pairs, 0, 6)
+
+
+def random_edges(seed, vertices=40, count=150):
+    rng = random.Random(seed)
+    pairs = [(rng.randrange(vertices), rng.randrange(vertices)) for _ in range(count)]
+    # A hub, repeated edges, and vertices without any edge.
+    return pairs + [(0, v) for v in range(1, vertices)] + pairs[:20] + [(vertices, None), (vertices + 1, vertices + 1)]
+
+
+def influence_model(pairs, damping=0.85):
+    ids = sorted({v for pair in pairs for v in pair if v is not None})
+    links = {(a, b) for a, b in pairs if b is not None and a != b}
+    out = {v: [b for a, b in links if a == v] for v in ids}
+    score = dict.fromkeys(ids, 1 / len(ids))
+    for _ in range(300):
+        idle = sum(score[v] for v in ids if not out[v])
+        new = dict.fromkeys(ids, (1 - damping + damping * idle) / len(ids))
+        for v in ids:
+            for w in out[v]:
+                new[w] += damping * score[v] / len(out[v])
+        score = new
+    return score
+
+
+def test_influence_is_the_fixed_point(spark, monkeypatch):
+    pairs = random_edges(3)
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    names = spark.createDataFrame([(0, "HUB"), (0 + 7, "SEVEN ")], "hero_id long, name string")
+    want = influence_model(pairs)
+    rows = G.graph_influence(edges, names).collect()
+    assert {r.id: r.score for r in rows} == pytest.approx(want, rel=1e-3)
+    assert {r.id: r.name for r in rows if r.name} == {0: "HUB", 7: "SEVEN "}
+    assert sum(r.score for r in rows) == pytest.approx(1)
+
+
+def test_influence_does_not_depend_on_how_hubs_are_sliced(spark):
+    from strata.operators.influence import influence
+    pairs = {(a, b) for a, b in random_edges(4) if b is not None and a != b}
+    edges = spark.createDataFrame(sorted(pairs), "src long, dst long")
+    vertices = spark.createDataFrame([(v,) for v in sorted({v for p in pairs for v in p})], "id long")
+    assert dict(influence(vertices, edges, rows_per_task=4).collect()) == pytest.approx(influence_model(pairs), rel=1e-3)
+
+
+def test_triangles_match_all_triples(spark):
+    pairs = random_edges(5)
+    near = {}
+    for a, b in pairs:
+        near.setdefault(a, set())
+        if b is not None:
+            near.setdefault(b, set())
+            if a != b:
+                near[a].add(b)
+                near[b].add(a)
+    want = {v: (len(k), sum(b in near[a] for a in k for b in k if a < b)) for v, k in near.items()}
+    rows = G.graph_clustering(spark.createDataFrame(pairs, "src long, dst long")).collect()
+    assert {r.id: (r.neighbours, r.triangles) for r in rows} == want
+    for r in rows:
+        assert r.clustering == pytest.approx(r.triangles / (r.neighbours * (r.neighbours - 1) / 2) if r.neighbours > 1 else 0)
+
+
+def test_graph_jobs_on_no_lines(spark):
+    edges = spark.createDataFrame([], "src long, dst long")
+    assert G.graph_clustering(edges).collect() == []
+    assert G.graph_influence(edges, spark.createDataFrame([], "hero_id long, name string")).collect() == []

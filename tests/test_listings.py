@@ -83,3 +83,21 @@ def test_chain_walk_through_cycle(spark):
     starts = spark.createDataFrame([(1,), (5,), (6,)], "id bigint")
     got = sorted(tuple(r) for r in follow_chains(nodes, starts).collect())
     assert got == [(1, 4, 10, 4), (5, 1, 5, 5), (6, 1, 1, 6)]
+
+
+def test_crawl_queue_lists_found_links_that_were_never_fetched(spark):
+    def index(links, pager=None):
+        anchors = "".join(f'<a class="offer-title__link" href="{u}">x</a>' for u in links)
+        return f'<div class="offers list">{anchors}</div>' + (f'<li class="next abs"><a href="{pager}">&gt;</a></li>' if pager else "")
+
+    later = DAY + dt.timedelta(days=1)
+    pages = spark.createDataFrame([
+        (1, "list?p=1", later, 200, index(["o1", "o1", "o2", "O2", "x/carsmile/1"], "list?p=2")),
+        (2, "list?p=0", DAY, 200, index(["o2", "gone", "list?p=3"], "list?carsmile")),
+        (3, "list?p=5", DAY, 200, index([], "list?p=3")),
+        (4, "gone", DAY, 404, None), (5, "o1", DAY, 200, OFFER_1),
+        (6, "list?p=9", DAY, 404, index(["hidden"]))], SCHEMA)
+    got = {tuple(r) for r in L.listing_crawl_queue(pages, L.extract_pages(pages)).collect()}
+    assert got == {("o2", "offer", 2, DAY), ("O2", "offer", 1, later), ("list?p=2", "index", 1, later),
+                   ("list?p=3", "index", 2, DAY), ("list?carsmile", "index", 1, DAY)}
+    assert L.listing_crawl_queue(pages.limit(0), L.extract_pages(pages.limit(0))).collect() == []

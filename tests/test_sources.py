@@ -32,10 +32,10 @@ def test_csv_schema_and_header(spark, scratch):
 def test_text_and_split_fields(spark, scratch):
     path = os.path.join(scratch, "c.txt")
     with open(path, "w") as f:
-        f.write("44,8602,37.19\n35,5368,65.89\nbad\n")
+        f.write("7,31,12.5\n8,30,0.75\nbad\n")
     lines = S.scan_text(spark, path)
     got = S.split_fields(lines, ",", [("customer_id", 0, T.IntegerType()), ("spent", 2, T.DoubleType())]).collect()
-    assert [tuple(r) for r in got] == [(44, 37.19), (35, 65.89), (None, None)]
+    assert [tuple(r) for r in got] == [(7, 12.5), (8, 0.75), (None, None)]
 
 
 def test_jsonl_scan_and_cursor_listing(spark, scratch):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import re
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -59,7 +62,7 @@ def test_peak_hours_stream_survives_restart(spark, sf001, scratch):
 def test_post_word_count_stream_counts_redeliveries_once(spark, sf001, scratch):
     lines = read_table(spark, sf001, "post_lines")
     got = stream_in_two_runs(spark, lines, POST_LINES, scratch, "line_id",
-                             lambda s: PS.stream_post_word_count(s, f"{scratch}/ckpt", f"{scratch}/out"))
+                             lambda s: PS.stream_post_word_count(s, f"{scratch}/counts"))
     assert as_set(got, ["word", "count"]) == as_set(PB.post_word_count(lines), ["word", "count"])
 
 
@@ -187,3 +190,56 @@ def test_rule_filter_without_matches_gives_no_rows(spark, sf0001, scratch):
     removed = spark.createDataFrame([], "rule_id string")
     lines = table_stream(spark, sf0001, "post_lines", POST_LINES)
     assert stream_rule_filter(lines, rules, removed, f"{scratch}/checkpoint", f"{scratch}/matches").collect() == []
+
+
+def hashtag_model(rows):
+    first = {}
+    for r in sorted(rows, key=lambda r: r.line_id):
+        try:
+            data = json.loads(r.value.strip())["data"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        if data.get("id") is not None:
+            first.setdefault(str(data["id"]), (r.received_at.replace(minute=0, second=0, microsecond=0), data.get("text") or ""))
+    counts = Counter((hour, tag) for hour, text in first.values() for tag in {t.lower() for t in re.findall(r"#(\w+)", text)})
+    out = []
+    for hour in {h for h, _ in counts}:
+        best = sorted((-n, tag.encode(), tag) for (h, tag), n in counts.items() if h == hour)[:10]
+        out += [(hour, tag, -n, i) for i, (n, _, tag) in enumerate(best, 1)]
+    return sorted(out)
+
+
+def test_trending_hashtags_survive_restart(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "post_lines")
+    got = stream_in_two_runs(spark, lines, POST_LINES, scratch, "line_id",
+                             lambda s: PS.stream_trending_hashtags(s, f"{scratch}/hashtags"))
+    want = hashtag_model(lines.collect())
+    assert as_set(got, ["hour", "hashtag", "posts", "rank"]) == want and want
+
+
+def test_an_earlier_line_that_arrives_later_replaces_what_its_post_added(spark, scratch):
+    # Made-up post lines: post p was sent twice with other texts, and its first line lands last.
+    def line(number, hour, post, text):
+        return number, dt.datetime(2024, 1, 1, hour, 30), json.dumps({"data": {"id": post, "text": text}})
+
+    batches = [[line(5, 3, "p", "#New #new ##new #other"), line(6, 3, "q", "#new")], [line(7, 4, "p", "#late")],
+               [line(2, 2, "p", "#First_1 no#tag"), line(3, 9, "r", None)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, POST_LINES).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+        stream = file_stream(spark, f"{scratch}/landing/*", POST_LINES)
+        got = PS.stream_trending_hashtags(stream, f"{scratch}/hashtags")
+        if i < 2:
+            hour = dt.datetime(2024, 1, 1, 3)
+            assert as_set(got, ["hour", "hashtag", "posts", "rank"]) == [(hour, "new", 2, 1), (hour, "other", 1, 2)]
+    two, three = dt.datetime(2024, 1, 1, 2), dt.datetime(2024, 1, 1, 3)
+    assert as_set(got, ["hour", "hashtag", "posts", "rank"]) == [(two, "first_1", 1, 1), (two, "tag", 1, 2), (three, "new", 1, 1)]
+
+
+def test_streams_over_empty_tables_give_no_rows(spark, sf0001, scratch):
+    from strata.streaming.trips import stream_trip_peak_hours_job
+
+    for name in ("trips", "post_lines", "profile_requests"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (stream_trip_peak_hours_job, PS.stream_post_word_count_job, PS.stream_trending_hashtags_job, PS.stream_relay_job,
+                PS.stream_rule_filter_job, PRS.stream_profile_state_job):
+        assert job(spark, scratch).collect() == []
