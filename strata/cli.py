@@ -15,13 +15,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import artists, fares, fleet, graph, listings, posts, profiles, ratings, recommend, trips, weather, words
+from strata.plans import (
+    artists, demand, fares, fleet, graph, listings, posts, profiles, ratings, recommend, trip_table, trips, weather, words)
 from strata.session import local_session
 from strata.streaming import posts as post_streams
 from strata.streaming import profiles as profile_streams
 from strata.streaming import trips as trip_streams
 
-MODULES = (trips, fares, weather, words, graph, ratings, recommend, fleet, artists, listings, profiles, posts,
+MODULES = (trips, trip_table, fares, demand, weather, words, graph, ratings, recommend, fleet, artists, listings, profiles, posts,
            trip_streams, post_streams, profile_streams)
 
 

@@ -318,6 +318,67 @@ def fleet_period_vehicles(lines: DataFrame) -> DataFrame:
             .select("period_id", "organization_id", "start", "finish", F.coalesce("vehicles", F.lit(0)).alias("vehicles")))
 
 
+def fleet_size_daily(lines: DataFrame) -> DataFrame:
+    """Vehicles that each organisation had registered at the end of each day, for days with at least one.
+
+    A vehicle's last event of a day decides; it then stays where it is until the
+    vehicle's next day with an event.  Only joining and leaving vehicles
+    are added up, and each organisation's running total is carried over days without any.
+    """
+    day = F.to_date(F.substring(F.col("j.at"), 1, 10))
+    rows = (lifecycle_of(classify_lines(lines).withColumn("day", day), keep=("file_key", "line_no", "day"))
+            .filter((F.col("entity_type") == "vehicle") & F.col("event_type").isin("register", "deregister")))
+    last = F.max_by(F.when(F.col("event_type") == "register", F.col("organization_id")), F.struct("at", "file_key", "line_no"))
+    checkpoint_root(lines.sparkSession)
+    daily = rows.groupBy("vehicle_id", "day").agg(last.alias("organization_id")).checkpoint(eager=True)
+    until = F.lead("day").over(Window.partitionBy("vehicle_id").orderBy("day"))
+    stays = daily.select("organization_id", "day", until.alias("until")).filter(F.col("organization_id").isNotNull())
+    steps = F.explode(F.array(F.struct("day", F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"))))
+    changes = (stays.select("organization_id", steps.alias("s")).select("organization_id", "s.*").filter(F.col("day").isNotNull())
+               .groupBy("organization_id", "day").agg(F.sum("n").alias("n")))
+    order = Window.partitionBy("organization_id").orderBy("day")
+    end = F.date_add(daily.agg(F.max("day")).scalar(), 1)
+    totals = (changes.select("organization_id", "day", F.sum("n").over(order).alias("vehicles"), F.lead("day").over(order).alias("next"))
+              .filter("vehicles > 0").withColumn("next", F.coalesce(F.col("next"), end)))
+    return totals.select("organization_id", F.explode(F.sequence(F.col("day"), F.date_sub("next", 1))).alias("day"), "vehicles")
+
+
+def fleet_encounters(lines: DataFrame, within_km: float = 1.0, within_seconds: int = 300) -> DataFrame:
+    """Pairs of vehicles that reported positions near each other at about the same time.
+
+    Positions are grouped by time and by cubes through the earth, which have no
+    seams at the date line or the poles.  Each lies in one group and is copied
+    to the few others that it is near to, so that only positions of the same group
+    are compared.
+    """
+    micros = within_seconds * 1_000_000
+    checkpoint_root(lines.sparkSession)
+    lat, lng = F.radians("lat"), F.radians("lng")
+    seen = (positions_of(classify_lines(lines)).filter(~F.isnan("lat") & ~F.isnan("lng")).distinct()
+            .withColumns({"t": F.unix_micros("at"), "x": F.lit(EARTH_RADIUS_KM) * F.cos(lat) * F.cos(lng),
+                          "y": F.lit(EARTH_RADIUS_KM) * F.cos(lat) * F.sin(lng), "z": F.lit(EARTH_RADIUS_KM) * F.sin(lat)})
+            .checkpoint(eager=True))
+    # A little more than the limit, for distances that rounding puts below it.
+    reach = {"x": within_km * 1.001, "y": within_km * 1.001, "z": within_km * 1.001, "t": float(micros)}
+
+    def cell(value: Column, axis: str) -> Column:
+        return F.floor(value / (2 * reach[axis])).alias(f"c{axis}")
+
+    own = seen.select("id", "lat", "lng", "at", "t", *[cell(F.col(axis), axis) for axis in reach])
+    near = seen.select("id", "lat", "lng", "at", "t", *reach.keys() - {"t"})
+    for axis in reach:
+        both = F.array_distinct(F.array(*[cell(F.col(axis) + sign * reach[axis], axis) for sign in (-1, 1)]))
+        near = near.select("*", F.explode(both).alias(f"c{axis}"))
+    near = near.select(*[F.col(c).alias(f"{c}_b") for c in ("id", "lat", "lng", "at", "t")], *[f"c{axis}" for axis in reach])
+    away = great_circle_km(F.col("lat"), F.col("lng"), F.col("lat_b"), F.col("lng_b"))
+    met = (own.join(near, [f"c{axis}" for axis in reach])
+           .filter((F.col("id") < F.col("id_b")) & (F.abs(F.col("t") - F.col("t_b")) <= micros))
+           .select(F.col("id").alias("vehicle_a"), F.col("id_b").alias("vehicle_b"), F.greatest("at", "at_b").alias("met"), away.alias("km"))
+           .filter(F.col("km") <= within_km))
+    return met.groupBy("vehicle_a", "vehicle_b").agg(F.min("met").alias("first_met"), F.max("met").alias("last_met"),
+                                                     F.min("km").alias("closest_km"))
+
+
 def ingest_after_cursor(lines: DataFrame, cursor: str | None) -> DataFrame:
     """Lines of files whose key sorts strictly after ``cursor`` (all files when None)."""
     if cursor is None:
@@ -448,6 +509,14 @@ def fleet_period_vehicles_job(spark: SparkSession, root: str) -> DataFrame:
     return fleet_period_vehicles(_lines(spark, root))
 
 
+def fleet_size_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_size_daily(_lines(spark, root))
+
+
+def fleet_encounters_job(spark: SparkSession, root: str) -> DataFrame:
+    return fleet_encounters(_lines(spark, root))
+
+
 def fleet_ingest_after_cursor_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_after_cursor(_lines(spark, root), "data/2024-04-01T00-00-00")
 

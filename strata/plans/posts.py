@@ -36,12 +36,13 @@ def is_blank(value: Column) -> Column:
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
-    """Valid post lines with ``post_id``, ``text`` and ``author_id`` added."""
+    """Valid post lines with ``post_id``, ``text``, ``author_id`` and ``created_at`` added."""
     return (with_parsed(lines, trimmed(F.col("value")), POST, "_p")
             .filter(F.col("_p.data.id").isNotNull())
             .withColumn("post_id", F.col("_p.data.id"))
             .withColumn("text", F.col("_p.data.text"))
             .withColumn("author_id", F.col("_p.data.author_id"))
+            .withColumn("created_at", F.col("_p.data.created_at"))
             .drop("_p"))
 
 

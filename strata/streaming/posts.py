@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from strata.functions.isotime import iso_utc
 from strata.functions.jsonparse import is_json
+from strata.operators.asof import latest_before
 from strata.operators.joins import bounded_broadcast
+from strata.operators.neighbours import with_neighbour
 from strata.operators.topn import top_n_per_group
 from strata.plans.posts import is_blank, parse_posts
 from strata.plans.words import UNICODE_SEPARATORS
-from strata.session import work_dir
+from strata.session import checkpoint_root, work_dir
 from strata.sources.schemas import POST_LINES
 from strata.streaming.common import file_stream, latest_batch, run_available, table_stream, write_batch
 
@@ -193,6 +196,57 @@ def stream_trending_hashtags(lines: DataFrame, folder: str, n: int = 10) -> Data
     return latest_batch(lines.sparkSession, f"{folder}/ranked", "hour timestamp_ntz, hashtag string, posts bigint, rank int")
 
 
+# A silence longer than this ends an author's session, in seconds.
+SILENCE = 30 * 60
+SESSIONS = "author_id string, started timestamp, ended timestamp, posts bigint"
+
+
+def sessions_of(posts: DataFrame, silence: int = SILENCE) -> DataFrame:
+    """Each author's sessions from ``author_id, at, posts``: runs of posts no more than ``silence`` seconds apart."""
+    counted = posts.groupBy("author_id", "at").agg(F.sum("posts").alias("posts")).filter("posts > 0")
+    compared = with_neighbour(counted, "author_id", ["at"], {"_before": "at"})
+    begins = F.col("_before").isNull() | (F.unix_micros("at") - F.unix_micros("_before") > silence * 1_000_000)
+    # The last beginning up to a post names its session.
+    starts = latest_before(compared.withColumns({"begins": begins, "order": F.unix_micros("at")}).checkpoint(eager=True),
+                           "author_id", "order", "at", "begins", out="_started")
+    return (starts.groupBy("author_id", F.when(F.col("begins"), F.col("at")).otherwise(F.col("_started")).alias("started"))
+            .agg(F.max("at").alias("ended"), F.sum("posts").alias("posts")))
+
+
+def stream_author_sessions(lines: DataFrame, folder: str, silence: int = SILENCE) -> DataFrame:
+    """When each author posted, in sessions that end with a long silence, kept current over the stream.
+
+    A post counts at the time that its first line says it was written, however
+    late it arrives, and may then extend a session or join two.  Each batch works out
+    the sessions of its own authors anew from all their posts, and an author's
+    latest ones count.  Everything is kept under ``folder``, where a restart goes on.
+    """
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    written = F.unix_micros(iso_utc(F.col("created_at"))).cast("string")
+    posts = parse_posts(lines).select(
+        "post_id", "line_id", F.coalesce(F.when(F.col("author_id").isNotNull(), written), F.lit("")).alias("hour"),
+        F.when(F.col("author_id").isNotNull() & written.isNotNull(), F.concat(F.lit("@"), F.col("author_id"))).alias("value"))
+    changes = first_line_changes(posts.withColumn("value", F.coalesce("value", F.lit(""))), f"{folder}/first")
+
+    def posts_of(changes: DataFrame) -> DataFrame:
+        return changes.select(F.substring("value", 2, 1 << 30).alias("author_id"),
+                              F.timestamp_micros(F.col("hour").cast("bigint")).alias("at"), F.col("change").cast("bigint").alias("posts"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        authors = posts_of(batch).select("author_id").distinct()
+        everything = posts_of(spark.read.schema(CHANGES).parquet(f"{folder}/first/changes"))
+        sessions = sessions_of(everything.join(authors, "author_id", "left_semi"), silence)
+        # An author whose posts were all taken back keeps a row without a session.
+        write_batch(authors.join(sessions, "author_id", "left"), f"{folder}/sessions", batch_id)
+
+    run_available(changes.writeStream.foreachBatch(emit).option("checkpointLocation", f"{folder}/checkpoint")
+                  .trigger(availableNow=True).start())
+    rows = spark.read.schema(f"{SESSIONS}, batch_id bigint").parquet(f"{folder}/sessions")
+    latest = rows.groupBy("author_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["author_id", "batch_id"]).filter("posts > 0").select("author_id", "started", "ended", "posts")
+
+
 def _post_stream(spark: SparkSession, root: str) -> DataFrame:
     return table_stream(spark, root, "post_lines", POST_LINES)
 
@@ -221,3 +275,7 @@ def stream_post_word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_trending_hashtags_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_trending_hashtags(_post_stream(spark, root), work_dir(spark, "stream_trending_hashtags"))
+
+
+def stream_author_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_author_sessions(_post_stream(spark, root), work_dir(spark, "stream_author_sessions"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +214,65 @@ def test_period_vehicles_of_long_short_and_odd_periods(spark):
                                "file_key string, line_no int, value string")
     got = {r.period_id: r.vehicles for r in FL.fleet_period_vehicles(df).collect()}
     assert got == {k: sum(s <= stamp(*t) < f for t in times) for k, (s, f) in spans.items()}
+
+
+def lifecycle_lines(events):
+    """Made-up register and deregister lines: (day, second, event, vehicle, organisation)."""
+    return [("data/e.jsonl", i, env(event, "vehicle", {"id": vehicle}, at=f"2024-02-{day:02d}T00:00:{second:02d}.000Z", org=org))
+            for i, (day, second, event, vehicle, org) in enumerate(events)]
+
+
+def size_model(rows):
+    """Vehicles per organisation and day from lifecycle rows, by replaying every day."""
+    rows = sorted((r["at"], r.file_key, r.line_no, r.event_type, r.vehicle_id, r.organization_id) for r in rows
+                  if r.entity_type == "vehicle" and r.event_type in ("register", "deregister"))
+    sizes, where = {}, {}
+    day, last = rows[0][0].date(), rows[-1][0].date()
+    while day <= last:
+        where |= {v: org if event == "register" else None for at, _, _, event, v, org in rows if at.date() == day}
+        for org in set(where.values()) - {None}:
+            sizes[org, day] = sum(o == org for o in where.values())
+        day += dt.timedelta(days=1)
+    return sizes
+
+
+def test_fleet_sizes_match_a_daily_replay(spark, data_root):
+    schema = "file_key string, line_no int, value string"
+    made_up = spark.createDataFrame(lifecycle_lines([
+        (1, 1, "register", "a", "o1"), (1, 2, "register", "b", "o1"), (1, 3, "deregister", "b", "o2"), (3, 1, "register", "a", "o2"),
+        (3, 1, "register", "b", "o1"), (5, 9, "deregister", "a", "o2"), (5, 8, "register", "a", "o1"), (7, 1, "create", "c", "o1"),
+        (8, 1, "deregister", "z", "o1")]), schema)
+    given = read_table(spark, os.path.join(data_root, "sf0.01"), "fleet_files").select("file_key", "line_no", "value")
+    for lines in (made_up, given):
+        rows = FL.lifecycle_of(FL.classify_lines(lines), keep=("file_key", "line_no")).collect()
+        got = {(r.organization_id, r.day): r.vehicles for r in FL.fleet_size_daily(lines).collect()}
+        assert got == size_model(rows) and got
+
+
+def test_encounters_match_all_pairs(spark):
+    rng = random.Random(6)
+    spots = [(52.0, 13.0), (89.999, 40.0), (-33.0, 179.9995), (0.0, 0.0)]
+    rows = []
+    for i in range(260):
+        lat, lng = rng.choice(spots)
+        lng = (lng + rng.uniform(-0.012, 0.012) + 180) % 360 - 180
+        at = dt.datetime(2024, 3, 1) + dt.timedelta(seconds=rng.randrange(0, 3600, 50))
+        rows.append((f"v{rng.randrange(12)}", min(90.0, lat + rng.uniform(-0.009, 0.009)), lng, at))
+    rows += rows[:9] + [("w1", 52.5, 13.5, dt.datetime(2024, 3, 1)), ("w2", 52.5, 13.5, dt.datetime(2024, 3, 1, 0, 5)),
+                        ("w3", 52.5, 13.5, dt.datetime(2024, 3, 1, 0, 5, 1))]
+    lines = [("data/p", i, env("update", "vehicle", {"id": v, "location": {
+        "lat": lat, "lng": lng, "at": at.strftime("%Y-%m-%dT%H:%M:%S.0Z")}})) for i, (v, lat, lng, at) in enumerate(rows)]
+
+    def km(a, b):
+        (p, q), (r, s) = (map(math.radians, x) for x in (a, b))
+        h = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(min(1, h)))
+
+    met = {}
+    for a, la, ga, ta in rows:
+        for b, lb, gb, tb in rows:
+            if a < b and abs((ta - tb).total_seconds()) <= 300 and km((la, ga), (lb, gb)) <= 1:
+                met.setdefault((a, b), []).append((max(ta, tb), km((la, ga), (lb, gb))))
+    want = {k: (min(t for t, _ in v), max(t for t, _ in v), pytest.approx(min(d for _, d in v), abs=1e-6)) for k, v in met.items()}
+    got = FL.fleet_encounters(spark.createDataFrame(lines, "file_key string, line_no int, value string")).collect()
+    assert {(r.vehicle_a, r.vehicle_b): tuple(r)[2:] for r in got} == want and len(want) > 40 and ("w1", "w2") in want

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from strata.plans import listings as L
 
@@ -101,3 +102,48 @@ def test_crawl_queue_lists_found_links_that_were_never_fetched(spark):
     assert got == {("o2", "offer", 2, DAY), ("O2", "offer", 1, later), ("list?p=2", "index", 1, later),
                    ("list?p=3", "index", 2, DAY), ("list?carsmile", "index", 1, DAY)}
     assert L.listing_crawl_queue(pages.limit(0), L.extract_pages(pages.limit(0))).collect() == []
+
+
+def catalog_model(pages, details):
+    """The catalogue from all pages at once."""
+    out = {}
+    for p in sorted(pages, key=lambda p: (p.fetched_at, p.page_id)):
+        d, row = details.get(p.page_id), out.get(p.url)
+        if d is not None:
+            price = re.match(r"[0-9](?:\s*[0-9])*", d.cena)
+            price = int(re.sub(r"\s", "", price[0])) if price else None
+            if row is None:
+                row = out[p.url] = {"first_seen": p.fetched_at, "changes": 0, "price": price}
+            row |= {"last_seen": p.fetched_at, "params": d.params, "place": d.lokalizacja,
+                    "changes": row["changes"] + (price != row["price"]), "price": price}
+        if row is not None:
+            row["online"] = p.http_status == 200
+    return {u: (r["first_seen"], r["last_seen"], r["params"], r["place"], r["price"], r["changes"], r["online"]) for u, r in out.items()}
+
+
+def offer(price, place="Kraków"):
+    return (f'<li class="offer-params__item"><span class="offer-params__label">Marka</span><div class="offer-params__value">Audi {price}</div>'
+            f'</li><span class="offer-price__number">{price}</span><span class="seller-box__seller-address__label">{place}</span>')
+
+
+def test_catalog_is_the_same_in_one_load_or_several(spark, scratch, sf001):
+    from strata.sources.files import read_table
+    prices = ["61 955 PLN", "61\u00a0955 PLN", "about 5", "70000", "70000", "1\u202f2 3x4"]
+    rows = [(10 * i + j, f"car{i}", DAY + dt.timedelta(hours=5 * j), 200, offer(prices[(i + j) % 6])) for i in range(6) for j in range(7)]
+    rows += [(900, "car0", DAY + dt.timedelta(days=9), 404, None), (901, "never", DAY, 404, None), (902, "car1", DAY + dt.timedelta(days=8), 500, "x"),
+             (903, "late", DAY, 404, None), (904, "late", DAY + dt.timedelta(days=7), 200, offer("5")), (905, "car1", DAY + dt.timedelta(days=9), 200, "<p>")]
+    for n, pages in enumerate([spark.createDataFrame(rows, SCHEMA), read_table(spark, sf001, "listing_pages")]):
+        details = {r.page_id: r for r in L.listing_details(L.extract_pages(pages)).collect()}
+        want = catalog_model(pages.collect(), details)
+
+        def merge(part, name):
+            got = L.listing_catalog(part, L.extract_pages(part), f"{scratch}/{name}-{n}").collect()
+            return {r.url: tuple(r)[1:] for r in got}
+
+        assert merge(pages, "once") == want and want
+        assert merge(pages, "once") == want  # the same pages again change nothing
+        times = sorted(r.fetched_at for r in pages.select("fetched_at").distinct().collect())
+        first, second = times[len(times) // 3], times[2 * len(times) // 3]
+        merge(pages.filter(pages.fetched_at < first), "parts")
+        merge(pages.filter((pages.fetched_at >= first) & (pages.fetched_at < second)), "parts")
+        assert merge(pages.filter(pages.fetched_at >= second), "parts") == want

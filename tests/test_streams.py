@@ -240,6 +240,53 @@ def test_streams_over_empty_tables_give_no_rows(spark, sf0001, scratch):
 
     for name in ("trips", "post_lines", "profile_requests"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
-    for job in (stream_trip_peak_hours_job, PS.stream_post_word_count_job, PS.stream_trending_hashtags_job, PS.stream_relay_job,
+    for job in (stream_trip_peak_hours_job, PS.stream_post_word_count_job, PS.stream_trending_hashtags_job, PS.stream_author_sessions_job, PS.stream_relay_job,
                 PS.stream_rule_filter_job, PRS.stream_profile_state_job):
         assert job(spark, scratch).collect() == []
+
+
+def session_model(rows):
+    first, by = {}, {}
+    for r in sorted(rows, key=lambda r: r.line_id):
+        try:
+            data = json.loads(r.value.strip())["data"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        if data.get("id") is not None:
+            first.setdefault(str(data["id"]), data)
+    for data in first.values():
+        if data.get("author_id") is not None and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}Z", data.get("created_at") or ""):
+            by.setdefault(str(data["author_id"]), []).append(dt.datetime.fromisoformat(data["created_at"][:-1]))
+    out = []
+    for author, times in by.items():
+        for at in sorted(times):
+            if out and out[-1][0] == author and at - out[-1][2] <= dt.timedelta(minutes=30):
+                out[-1][2:] = [at, out[-1][3] + 1]
+            else:
+                out.append([author, at, at, 1])
+    return sorted(map(tuple, out))
+
+
+def test_author_sessions_survive_restart(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "post_lines")
+    got = stream_in_two_runs(spark, lines, POST_LINES, scratch, "line_id", lambda s: PS.stream_author_sessions(s, f"{scratch}/sessions"))
+    want = session_model(lines.collect())
+    assert as_set(got, ["author_id", "started", "ended", "posts"]) == want and want
+
+
+def test_late_posts_extend_and_join_sessions(spark, scratch):
+    # Made-up post lines of one author; "moved" is sent again by an earlier line with another time.
+    def line(number, post, minute, author="a"):
+        at = (dt.datetime(2024, 1, 1, 8) + dt.timedelta(minutes=minute)).strftime("%Y-%m-%dT%H:%M:%S.0Z")
+        return number, None, json.dumps({"data": {"id": post, "author_id": author, "created_at": at}})
+
+    batches = [[line(10, "p", 0), line(11, "q", 31), line(12, "moved", 200), line(13, "gone", 5, "b")],
+               [line(14, "r", 30), line(15, "p", 0)], [line(3, "moved", 61), line(4, "gone", 5, None), line(16, "s", 92)]]
+    rows = []
+    for i, batch in enumerate(batches):
+        frame = spark.createDataFrame(batch, POST_LINES)
+        frame.coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+        rows += frame.collect()
+        got = PS.stream_author_sessions(file_stream(spark, f"{scratch}/landing/*", POST_LINES), f"{scratch}/sessions")
+        assert as_set(got, ["author_id", "started", "ended", "posts"]) == session_model(rows)
+    assert len(session_model(rows)) == 2
