@@ -10,6 +10,7 @@ strings add nearly all their information.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 import zstandard
@@ -104,13 +105,22 @@ def novel_strings(text: str, taken: list[tuple[int, int, str]], novelty: Novelty
     lowered = text.lower()
     if not any(w in lowered for w in SENSITIVE_WORDS):
         return []
+    # Known spans as stretches that do not touch, so that a look at one of them tells.
+    starts, ends = [], []
+    for start, end, _ in sorted(taken):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     found, judged = [], set()
     for word in SENSITIVE.finditer(text):
         at, left = word.end(), REACH
         # Names and paths on the way to a secret do not count towards the distance.
         while (match := CANDIDATE.match(text, at)) and (left := left - (match.start(1) - at)) >= 0:
             (start, stop), at = match.span(1), match.end()
-            if start in judged or any(a < at and start < b for a, b, _ in taken):
+            known = bisect_right(ends, start)
+            if start in judged or known < len(starts) and starts[known] < at:
                 continue
             judged.add(start)
             before, after = text[max(0, start - SURROUNDINGS) : start], text[at : at + SURROUNDINGS]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import lowest_keys
 from strata.llm.storage import stored
-from strata.llm.texts import with_text_columns
+from strata.llm.texts import numbered, with_text_columns
 from strata.llm.tiles import tiled
 from strata.operators.skew import shuffle_parts
 
@@ -230,12 +230,13 @@ def deduplicated(df: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     or none where the key has to go.  Rows with a null key cannot be named and all stay.
     """
     groups = stored(near_duplicate_groups(df, key, **options), "groups")
-    dropped = stored(groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key")).distinct(), "dropped-keys")
-    repeated = stored(groups.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).count()
-                      .filter("count > 1").select("_key"), "repeated-keys")
-    kept = df.join(dropped, df[key] == F.col("_key"), "left_anti")
-    if repeated.isEmpty():
-        return kept
-    shared = df[key] == F.col("_key")
-    return kept.join(repeated, shared, "left_anti").unionAll(
-        kept.join(repeated, shared, "left_semi").dropDuplicates([key]))
+    dropped = stored(groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("key")).distinct(), "dropped-keys")
+    repeated = stored(groups.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).count()
+                      .filter("count > 1").select("key"), "repeated-keys")
+    rows, place = numbered(df, key)
+    shared = F.col(place) == F.col("key")
+    kept = rows.join(dropped, shared, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, shared, "left_anti").unionAll(
+            kept.join(repeated, shared, "left_semi").dropDuplicates([place]))
+    return kept.toDF(*df.columns)

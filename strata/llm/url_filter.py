@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.texts import numbered
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -124,12 +126,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
         return pd.Series(automaton.first_match(canonical.tolist()))
 
     def pick(values: list[str | None]) -> Column:
-        return F.get(F.array(*[F.lit(v).cast("string") for v in values]), F.col("_rule"))
+        return F.get(F.array(*[F.lit(v).cast("string") for v in values]), F.col("found"))
 
-    host, path = url_host(F.col(url)), url_path(F.col(url))
-    judged = pages.withColumns({"_rule": decide(F.concat(F.lit("."), host, path)), "_host": host, "_path": path})
-    kept = [c for c in pages.columns if c not in {"host", "path", "rule", "pattern", "verdict"}]
+    rows, place = numbered(pages, url)
+    host, path = url_host(F.col(place)), url_path(F.col(place))
+    judged = rows.withColumns({"found": decide(F.concat(F.lit("."), host, path)), "host": host, "path": path})
+    kept = [F.col(new).alias(old) for new, old in zip(rows.columns, pages.columns)
+            if old not in {"host", "path", "rule", "pattern", "verdict"}]
     return judged.select(
-        *kept, F.col("_host").alias("host"), F.col("_path").alias("path"),
+        *kept, "host", "path",
         pick([r.name for r in ranked]).alias("rule"), pick([r.pattern for r in ranked]).alias("pattern"),
         F.coalesce(pick([r.verdict for r in ranked]), F.lit(default)).alias("verdict"))

@@ -36,6 +36,11 @@ def _arrow_schema(columns: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
 
 
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store and path of an address, which may name S3 as Spark does."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def payload_digest(payload: bytes) -> str:
     """SHA-1 in base32, as WARC writers label payloads."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -102,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", ur
         for batch in batches:
             index = []
             if out is None and batch.num_rows:
-                store, path = fs.FileSystem.from_uri(name)
+                store, path = _file_system(name)
                 store.create_dir(path.rpartition("/")[0], recursive=True)
                 out = store.open_output_stream(path, compression=None)
             for row in batch.to_pylist():
@@ -130,7 +135,7 @@ def read_records(index: DataFrame, with_payload: bool = True, gap: int = 1 << 16
     schema = _arrow_schema(RECORD_SCHEMA)
 
     def fetch(archive: str, wanted: list[tuple[int, int]]) -> pa.RecordBatch:
-        store, path = fs.FileSystem.from_uri(archive)
+        store, path = _file_system(archive)
         begin, end = wanted[0][0], max(o + n for o, n in wanted)
         with store.open_input_file(path) as source:
             data = source.read_at(end - begin, begin)
