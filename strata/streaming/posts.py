@@ -61,7 +61,8 @@ def stream_relay(lines: DataFrame, topic: str, checkpoint: str, sink: str, rejec
     run_available(query)
     if sink_format == "kafka":
         return lines.sparkSession.read.parquet(rejects)
-    return lines.sparkSession.read.schema("line_id bigint, topic string, value string").format(sink_format).load(sink)
+    columns = "line_id bigint, topic string, value string"
+    return lines.sparkSession.read.schema(columns).format(sink_format).load(sink).drop("batch_id")
 
 
 def post_words(posts: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def stream_rule_filter(lines: DataFrame, rules: DataFrame | Callable[[], DataFra
     query = (lines.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_available(query)
-    return lines.sparkSession.read.schema("line_id bigint, post_id string, rule_id string").parquet(output)
+    return lines.sparkSession.read.schema("line_id bigint, post_id string, rule_id string").parquet(output).drop("batch_id")
 
 
 # A hashtag without its sign.
