@@ -16,7 +16,7 @@ from strata.llm.texts import with_text_columns
 
 # Sentences of licence notices, by identifier.  Anything may stand in the place of "..." at the start, such as a name.
 SENTENCES = {
-    "apache-under": "Licensed under the Apache License, Version 2.0.",
+    "apache-under": "... licensed under the Apache License, Version 2.0.",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License").',
     "apache-comply": "You may not use this file except in compliance with the License.",
     "apache-obtain": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.",
@@ -24,7 +24,7 @@ SENTENCES = {
                     "applicable law or agreed to in writing, software distributed under the License is distributed on an "
                     "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     "mit-released": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
+    "mit-licensed": "... licensed under the MIT License.",
     "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                       "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
                       "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
@@ -32,6 +32,11 @@ SENTENCES = {
                       "furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial "
                   "portions of the Software.",
+    "isc-permission": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                      "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-permission-old": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                          "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                          "copies.",
     "free": "... is free software:",
     "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "mpl-obtain": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
@@ -63,6 +68,8 @@ RULES = [
     ("MIT", ["mit-permission", "mit-notice"]),
     ("MIT", ["mit-released"]),
     ("MIT", ["mit-licensed"]),
+    ("ISC", ["isc-permission"]),
+    ("ISC", ["isc-permission-old"]),
     ("MPL-2.0", ["mpl-subject", "mpl-obtain"]),
     ("MPL-2.0", ["mpl-subject"]),
     ("MPL-2.0", ["mpl-under"]),
@@ -93,16 +100,35 @@ for _license, _name, _version in GNU:
         for _i, _wording in enumerate(_wordings):
             SENTENCES[f"{_license}-{_kind}-{_i}"] = _wording
             RULES += [(f"{_license}-{_kind}", [*_before, f"{_license}-{_kind}-{_i}"]) for _before in (["free"], [])]
+# Project descriptions that point to a file with the whole licence, named as it is or by a link.
+for _license, _name in {"MIT": "MIT License", "Apache-2.0": "Apache License 2.0", "ISC": "ISC License", "BSD-3-Clause": "BSD 3-Clause License",
+                        "BSD-2-Clause": "BSD 2-Clause License"}.items():
+    for _i, _file in enumerate(["LICENSE", "LICENSE.md", "LICENSE.txt"]):
+        for _kind, _link in {"file": _file, "link": f"[{_file}]({_file})"}.items():
+            SENTENCES[f"{_license}-{_kind}-{_i}"] = f"... licensed under the {_name} - see the {_link} file for details."
+            RULES.append((_license, [f"{_license}-{_kind}-{_i}"]))
+# Identifiers of all these licences, as they stand at the top of source files.
+for _license in sorted({name for name, _ in RULES}):
+    SENTENCES[f"id-{_license}"] = f"... SPDX-License-Identifier: {_license}"
+    RULES.append((_license, [f"id-{_license}"]))
+# Bytes that may lie between one sentence of a notice and the next.
+NEAR = 1000
 NOTICES = "notices array<struct<license:string,start:int,end:int>>"
 # Letters in lower case, digits, line breaks and signs that may end a sentence stay; other ASCII signs part words.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if chr(b) in "0123456789.;:!?\n" or 97 <= b <= 122 or b > 127 else 32
               for b in range(256))
-SENTENCE_END = re.compile(rb"[.;:!?]+(?:\s|$)")
+# No plain text has a zero byte; it stands for a line break that ends a sentence.
+SENTENCE_END = re.compile(rb"[.;:!?]+(?:\s|$)|\0")
+IDENTIFIER = re.compile(rb"(spdx license identifier):([^\n]*)(\n?)")
 
 
 def plain_text(text: bytes) -> bytes:
-    """``text`` of the same length with ``PLAIN`` signs only; the colon of a web address ends no sentence."""
-    return text.translate(PLAIN).replace(b"https:  ", b"http    ").replace(b"http:  ", b"http   ")
+    """``text`` of the same length with ``PLAIN`` signs only.
+
+    The colon of a web address or before a licence's identifier ends no sentence, but the identifier's line does.
+    """
+    plain = text.translate(PLAIN).replace(b"https:  ", b"http    ").replace(b"http:  ", b"http   ")
+    return IDENTIFIER.sub(lambda m: m[1] + b" " + m[2] + b"\0" * len(m[3]), plain)
 
 
 class SentenceBook:
@@ -140,7 +166,7 @@ class SentenceBook:
         plain, found, start = plain_text(text), [], 0
         ends = [m.end() for m in SENTENCE_END.finditer(plain)]
         for end in ends if ends and ends[-1] == len(plain) else [*ends, len(plain)]:
-            body = plain[start:end].rstrip(b".;:!?\n ")
+            body = plain[start:end].rstrip(b".;:!?\n \0")
             line, words, best, first = len(body), [], b"", 0
             while line >= 0 and len(words) <= self.longest:
                 begin = body.rfind(b"\n", 0, line) + 1
@@ -156,11 +182,15 @@ class SentenceBook:
 
 
 def match_rules(found: list[tuple[bytes, int, int]], rules: list[tuple[str, list[bytes]]]) -> list[tuple[str, int, int]]:
-    """Licences stated by a sequence of sentences; each sentence serves the first longest rule that fits at it."""
+    """Licences stated by a sequence of sentences; each sentence serves the first longest rule that fits at it.
+
+    Sentences further apart than ``NEAR`` belong to different notices.
+    """
     notices, at, names = [], 0, [name for name, _, _ in found]
     ordered = sorted(rules, key=lambda r: -len(r[1]))
+    far = [b - a > NEAR for (_, _, a), (_, b, _) in zip(found, found[1:])]
     while at < len(found):
-        fits = next((r for r in ordered if names[at : at + len(r[1])] == r[1]), None)
+        fits = next((r for r in ordered if names[at : at + len(r[1])] == r[1] and not any(far[at : at + len(r[1]) - 1])), None)
         if fits:
             notices.append((fits[0], found[at][1], found[at + len(fits[1]) - 1][2]))
         at += len(fits[1]) if fits else 1
@@ -172,7 +202,7 @@ def find_licenses(df: DataFrame, text: str = "text", keep: list[str] | None = No
     """``df`` with ``notices``: licence, start and end (code points, end exclusive) of each notice, in order.
 
     Case, punctuation and line breaks inside a sentence do not matter.  Other
-    sentences between those of a rule are passed over.  Null and empty texts
+    sentences between those of a rule are passed over, up to ``NEAR`` bytes.  Null and empty texts
     have no notices.  A column of this name is replaced; ``keep`` lists the
     columns to return, all by default.
     """
