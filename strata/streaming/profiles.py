@@ -2,78 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
-from strata.session import work_dir
+from strata.plans.profiles import profile_outcomes, profile_snapshot
+from strata.session import checkpoint_root, work_dir
 from strata.sources.schemas import PROFILE_REQUESTS
-from strata.streaming.common import run_available, table_stream
+from strata.streaming.common import run_available, table_stream, write_batch
 
-OUTCOME = "seq long, user_id string, op string, status string, name string, email string, age int"
-STATE = "exists boolean, name string, email string, age int, last_seq long"
+OUTCOMES = "seq bigint, user_id string, op string, status string, name string, email string, age int"
+# The last request applied for each user of a batch, and the record that it left, if any.
+STATE = "user_id string, last_seq bigint, exists boolean, name string, email string, age int, batch_id bigint"
 # Status of a request whose seq is at or below the last one applied for its user.
 STALE = "STALE"
 
 
-def apply_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one user's requests of a micro-batch in seq order to the stored record."""
-    (user_id,) = key
-    if state.exists:
-        exists, name, email, age, last_seq = state.get
-    else:
-        exists, name, email, age, last_seq = False, None, None, None, None
-    requests = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for seq, op, r_name, r_email, r_age in zip(requests["seq"], requests["op"], requests["name"],
-                                               requests["email"], requests["age"]):
-        op = (op or "").strip().lower()
-        record = (None, None, None)
-        if last_seq is not None and seq <= last_seq:
-            status = STALE
-        else:
-            last_seq = int(seq)
-            given = ("" if r_name is None or pd.isna(r_name) else r_name,
-                     "" if r_email is None or pd.isna(r_email) else r_email,
-                     0 if r_age is None or pd.isna(r_age) else int(r_age))
-            if op == "create" or (op == "update" and exists):
-                exists, (name, email, age) = True, given
-                status, record = "SUCCESS", given
-            elif op == "get" and exists:
-                status, record = "SUCCESS", (name, email, age)
-            elif op in ("get", "update"):
-                status = "NOT_FOUND"
-            else:
-                status = "UNIMPLEMENTED"
-        out.append((int(seq), user_id, op, status, *record))
-    state.update((exists, name, email, age, last_seq))
-    frame = pd.DataFrame(out, columns=["seq", "user_id", "op", "status", "name", "email", "age"])
-    frame["age"] = frame["age"].astype("Int32")
-    yield frame
+def known_users(spark: SparkSession, path: str, users: DataFrame, batch_id: int) -> DataFrame:
+    """What earlier batches left of ``users``: ``user_id, last_seq, exists, name, email, age``."""
+    try:
+        state = spark.read.schema(STATE).parquet(path)
+    except AnalysisException:
+        state = spark.createDataFrame([], STATE)
+    latest = F.max_by(F.struct("last_seq", "exists", "name", "email", "age"), "batch_id")
+    return (state.filter(F.col("batch_id") < batch_id).join(users, "user_id", "left_semi")
+            .groupBy("user_id").agg(latest.alias("s")).select("user_id", "s.*"))
 
 
-def stream_profile_state(requests: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Per-request outcomes with each user's record and last applied seq kept in
-    streaming state (no expiry); outcomes are appended to ``output``.
+def stream_profile_state(requests: DataFrame, folder: str) -> DataFrame:
+    """Per-request outcomes, with each user's record and last applied seq carried from batch to batch.
 
-    A user's requests are applied in seq order within each micro-batch, so the
-    rows one task holds for a user are bounded by the batch size; bound it with
-    the source's ``maxFilesPerTrigger`` when a few users dominate the log.
+    A stored record enters the next batch as a create before the user's new
+    requests; the batch is then replayed like a whole log, which splits busy users
+    over tasks.  Only users of the batch are looked up and written, and each batch
+    replaces its own earlier output if it runs again.  Everything is kept under ``folder``.
     """
-    outcomes = (requests.select("seq", "op", "user_id", "name", "email", "age")
-                .groupBy("user_id")
-                .applyInPandasWithState(apply_requests, OUTCOME, STATE, "append", GroupStateTimeout.NoTimeout))
-    query = (outcomes.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", output)
-             .trigger(availableNow=True).start())
-    run_available(query)
-    return requests.sparkSession.read.parquet(output).select("seq", "user_id", "op", "status", "name",
-                                                             "email", "age")
+    spark = requests.sparkSession
+    checkpoint_root(spark)
+    fields = ["seq", "received_at", "op", "user_id", "name", "email", "age"]
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*fields).checkpoint(eager=True)
+        known = known_users(spark, f"{folder}/state", batch.select("user_id").distinct(), batch_id).checkpoint(eager=True)
+        placed = batch.join(known.select("user_id", "last_seq"), "user_id", "left")
+        late = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
+        carried = known.filter("exists").select(
+            F.col("last_seq").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit("create").alias("op"),
+            "user_id", "name", "email", "age")
+        log = placed.filter(~late).select(*fields).unionByName(carried).checkpoint(eager=True)
+        outcomes = profile_outcomes(log).join(carried.select("user_id", "seq"), ["user_id", "seq"], "left_anti")
+        nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("name", "string"), ("email", "string"), ("age", "int"))]
+        stale = placed.filter(late).select("seq", "user_id", F.lower(F.trim("op")).alias("op"), F.lit(STALE).alias("status"), *nothing)
+        write_batch(outcomes.unionByName(stale), f"{folder}/outcomes", batch_id)
+        last = log.groupBy("user_id").agg(F.max("seq").alias("last_seq"))
+        write_batch(last.join(profile_snapshot(log).withColumn("exists", F.lit(True)), "user_id", "left")
+                    .select("user_id", "last_seq", F.coalesce("exists", F.lit(False)).alias("exists"), "name", "email", "age"),
+                    f"{folder}/state", batch_id)
+
+    run_available(requests.writeStream.foreachBatch(emit).option("checkpointLocation", f"{folder}/checkpoint")
+                  .trigger(availableNow=True).start())
+    return spark.read.schema(OUTCOMES).parquet(f"{folder}/outcomes").drop("batch_id")
 
 
 def stream_profile_state_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = work_dir(spark, "stream_profile_state")
     requests = table_stream(spark, root, "profile_requests", PROFILE_REQUESTS, max_files_per_trigger=1)
-    return stream_profile_state(requests, f"{folder}/checkpoint", f"{folder}/outcomes")
+    return stream_profile_state(requests, work_dir(spark, "stream_profile_state"))

@@ -69,7 +69,7 @@ def test_post_word_count_stream_counts_redeliveries_once(spark, sf001, scratch):
 def test_profile_state_stream_equals_replay(spark, sf001, scratch):
     reqs = read_table(spark, sf001, "profile_requests")
     got = stream_in_two_runs(spark, reqs, PROFILE_REQUESTS, scratch, "seq",
-                             lambda s: PRS.stream_profile_state(s, f"{scratch}/ckpt", f"{scratch}/out"))
+                             lambda s: PRS.stream_profile_state(s, f"{scratch}/profiles"))
     cols = ["seq", "user_id", "op", "status", "name", "email", "age"]
     assert as_set(got, cols) == as_set(PR.profile_outcomes(reqs), cols)
 
@@ -290,3 +290,21 @@ def test_late_posts_extend_and_join_sessions(spark, scratch):
         got = PS.stream_author_sessions(file_stream(spark, f"{scratch}/landing/*", POST_LINES), f"{scratch}/sessions")
         assert as_set(got, ["author_id", "started", "ended", "posts"]) == session_model(rows)
     assert len(session_model(rows)) == 2
+
+
+def test_profiles_carry_over_and_late_requests_are_stale(spark, scratch):
+    # Made-up requests in three files; a record stored in the first is read and replaced in later ones.
+    batches = [[(1, "create", "a", "Ann", None, 30), (2, "get", "b", None, None, None), (3, " GET ", "a", None, None, None)],
+               [(2, "update", "a", "late", None, 1), (5, "get", "a", None, None, None), (6, "update", "a", "Bea", "b@x", None),
+                (7, "update", "b", "new", None, 1), (8, "drop", "a", None, None, None)],
+               [(7, "get", "b", None, None, None), (9, "get", "a", None, None, None), (10, "create", "b", None, None, None)]]
+    for i, rows in enumerate(batches):
+        frame = spark.createDataFrame([(seq, None, op, *rest) for seq, op, *rest in rows], PROFILE_REQUESTS)
+        frame.coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+        got = PRS.stream_profile_state(file_stream(spark, f"{scratch}/landing/*", PROFILE_REQUESTS), f"{scratch}/profiles")
+    ann, bea = ("Ann", "", 30), ("Bea", "b@x", 0)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (1, "a", "create", "SUCCESS", *ann), (2, "b", "get", "NOT_FOUND", None, None, None), (3, "a", "get", "SUCCESS", *ann),
+        (2, "a", "update", "STALE", None, None, None), (5, "a", "get", "SUCCESS", *ann), (6, "a", "update", "SUCCESS", *bea),
+        (7, "b", "update", "NOT_FOUND", None, None, None), (8, "a", "drop", "UNIMPLEMENTED", None, None, None),
+        (7, "b", "get", "STALE", None, None, None), (9, "a", "get", "SUCCESS", *bea), (10, "b", "create", "SUCCESS", "", "", 0)], key=str)
