@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,22 @@ from strata.llm.storage import stored
 from strata.llm.tiles import sorted_groups, tiled
 from strata.operators.skew import shuffle_parts
 
-# Vectors that pivots are chosen from.
-PIVOT_SAMPLE = 4096
+# Pivots of a small table, vectors on an average list of a large one, and vectors that each pivot is chosen from.
+LEAST_PIVOTS = 128
+ON_A_LIST = 64
+CHOICE = 32
 # Pivots closer than this cosine would split a crowd of near duplicates between them.
 PIVOT_CLOSENESS = 0.6
 # Vectors of one list that one task compares with as many others.
 TILE = 4096
 
 
+def pivot_count(vectors: int, nearest: int) -> int:
+    """How many pivots a table needs for lists of ``ON_A_LIST`` vectors, so that each is compared with as many in any table."""
+    pairs = nearest * (nearest - 1) // 2
+    return max(LEAST_PIVOTS, ceil(sqrt(2 * vectors * pairs / ON_A_LIST)))
+
+
 def unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
     """Lists of numbers as rows of length one, in double precision; short ones are filled up with zeros."""
     lengths = np.diff(vectors.offsets.to_numpy())
@@ -81,11 +90,11 @@ def vector_links(classes: DataFrame, size: int, threshold: float, pivots: int, n
 
     ``classes`` has distinct vectors with their ``id`` and number of ``copies``.
     """
-    sample = (classes.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("vector")).toArrow()
+    sample = (classes.orderBy(F.xxhash64("id"), "id").limit(CHOICE * pivots).select("vector")).toArrow()
     if not sample.num_rows:
         return classes.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("n"))
     points = choose_pivots(unit_rows(sample.column(0).combine_chunks(), size), pivots)
-    k = min(nearest, len(points))
+    k, number = min(nearest, len(points)), np.int16 if len(points) < 1 << 15 else np.int32
     pairs = list(combinations(range(k), 2)) or [(0, 0)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +105,7 @@ def vector_links(classes: DataFrame, size: int, threshold: float, pivots: int, n
                 near = np.sort(near, axis=1)
                 keys = np.stack([near[:, i] * len(points) + near[:, j] for i, j in pairs], axis=1)
                 row = pa.array(np.repeat(np.arange(part.num_rows), len(pairs)))
-                sets = pa.array([r.tobytes() for r in near.astype(np.int16)], pa.binary())
+                sets = pa.array([r.tobytes() for r in near.astype(number)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.ravel()), part.column("id").take(row), part.column("copies").take(row),
                      part.column("vector").take(row), sets.take(row)],
@@ -108,7 +117,7 @@ def vector_links(classes: DataFrame, size: int, threshold: float, pivots: int, n
                 continue
             group = group.combine_chunks()
             ids, copies, part = (group.column(c).to_numpy() for c in ("id", "copies", "slice"))
-            near = np.frombuffer(b"".join(group.column("near").to_pylist()), dtype=np.int16).reshape(len(ids), k)
+            near = np.frombuffer(b"".join(group.column("near").to_pylist()), dtype=number).reshape(len(ids), k)
             rows = unit_rows(group.column("vector").chunk(0), size)
             pair = divmod(group.column("list")[0].as_py(), len(points))
             sides = [np.flatnonzero(part == s) for s in np.unique(part)]
@@ -138,12 +147,14 @@ def vector_links(classes: DataFrame, size: int, threshold: float, pivots: int, n
 
 
 def vector_groups(df: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95,
-                  pivots: int = 128, nearest: int = 5) -> DataFrame:
+                  pivots: int | None = None, nearest: int = 5) -> DataFrame:
     """``key, n_links, component_id`` of each row: vectors are linked when their cosine is ``threshold`` or more.
 
     ``n_links`` counts the other rows linked directly, and ``component_id`` is
     the smallest key reachable over links.  Links are found among vectors that
     share two of their ``nearest`` pivots; none below the threshold is taken.
+    By default the number of ``pivots`` grows with the square root of the table, which keeps the
+    lists short; they are chosen from a sample of ``CHOICE`` times as many vectors.
     Equal vectors are compared once, by a 64-bit hash, and count as often as
     they occur.  Null, empty and zero vectors, and those with a null or
     non-finite component, have no links.  A shorter vector counts as filled up with zeros.
@@ -154,7 +165,8 @@ def vector_groups(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     rows = df.select(F.col(key).alias("key"), value.alias("vector"), F.when(usable, F.xxhash64(value)).alias("id"))
     classes = stored(rows.filter("id is not null").groupBy("id").agg(
         F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector")), "vectors")
-    size = classes.agg(F.max(F.size("vector"))).first()[0] or 1
+    size, distinct = classes.agg(F.max(F.size("vector")), F.count(F.lit(1))).first()
+    size, pivots = size or 1, pivots or pivot_count(distinct, nearest)
     links = stored(vector_links(classes, size, threshold, pivots, nearest), "vector-links")
     counts = stored(links.filter("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")), "vector-counts")
     named = stored(lowest_keys(classes, links.select("a", "b")).join(classes.select("id", "copies"), "id")

@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from strata.llm.embeddings import vector_groups
+from strata.llm.embeddings import ON_A_LIST, pivot_count, vector_groups
 from strata.llm.url_filter import GlobAutomaton, UrlRule, host_rule, judge_urls
 from strata.llm.warc import read_records, write_archives
 
@@ -69,3 +69,21 @@ def test_vector_groups_are_those_of_all_pairs(spark, monkeypatch):
     assert (links <= near.sum(axis=1) - 1).all() and links.sum() >= 0.9 * (near.sum() - len(rows))
     assert np.mean([found[i].component_id == component[i] for i in range(len(rows))]) > 0.95
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in range(len(rows), len(vectors)))
+
+
+def test_vectors_are_compared_with_as_many_others_in_larger_tables():
+    for vectors in (10**5, 10**6, 10**7, 10**9):
+        pivots = pivot_count(vectors, 5)
+        assert vectors * 10 / (pivots * (pivots - 1) / 2) <= 1.1 * ON_A_LIST
+
+
+def test_near_vectors_are_found_with_many_pivots(spark):
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(1500, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    near = 0.96 * base + np.sqrt(1 - 0.96**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near]))]
+    found = vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), pivots=700).collect()
+    assert sum(r.component_id == r.vec_id % 1500 for r in found if r.vec_id >= 1500) >= 0.9 * 1500
