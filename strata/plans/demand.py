@@ -38,7 +38,8 @@ def fit_demand(pickups: DataFrame, start: str, end: str, folder: str) -> DataFra
     of_day = sums.groupBy("Borough", "of_day").agg((F.sum("n") / total_days).alias("hourly"))
     busy = (sums.groupBy("Borough", "weekday").agg(F.sum("n").alias("n")).join(F.broadcast(by_day), "weekday").join(all_of, "Borough")
             .select("Borough", "weekday", (F.col("n") / F.col("days") / (F.col("all") / total_days)).alias("factor")))
-    model = (all_of.select("Borough").join(F.broadcast(slots.select("weekday", "of_day")))
+    week = all_of.select("Borough", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
+    model = (week.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("of_day"))
              .join(of_day, ["Borough", "of_day"], "left").join(busy, ["Borough", "weekday"], "left")
              .select("Borough", "weekday", "of_day", (F.coalesce("hourly", F.lit(0.0)) * F.coalesce("factor", F.lit(0.0))).alias("expected")))
     model.write.parquet(folder)
