@@ -280,3 +280,32 @@ def stream_trending_hashtags_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_author_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_author_sessions(_post_stream(spark, root), work_dir(spark, "stream_author_sessions"))
+
+
+FIRST_LINES_CTE = r"""
+WITH p AS (
+  SELECT line_id, received_at, trim(value, E' \t\r\n')::JSON AS j FROM post_lines
+  WHERE json_valid(trim(value, E' \t\r\n')) AND json_type(trim(value, E' \t\r\n')::JSON) = 'OBJECT'),
+r AS (SELECT *, row_number() OVER (PARTITION BY json_extract_string(j, '$.data.id') ORDER BY line_id) AS nth FROM p
+      WHERE json_extract_string(j, '$.data.id') IS NOT NULL),
+d AS (SELECT received_at, json_extract_string(j, '$.data.id') AS id, json_extract_string(j, '$.data.text') AS text,
+             json_extract_string(j, '$.data.author_id') AS author_id, json_extract_string(j, '$.data.created_at') AS written
+      FROM r WHERE nth = 1)
+"""
+
+STREAM_TRENDING_HASHTAGS_SQL = FIRST_LINES_CTE + r"""
+, t AS (SELECT DISTINCT id, date_trunc('hour', received_at) AS hour, lower(unnest(regexp_extract_all(text, '#([\pL\pN_]+)', 1))) AS hashtag
+        FROM d),
+c AS (SELECT hour, hashtag, count(*) AS posts FROM t GROUP BY 1, 2)
+SELECT hour, hashtag, posts, CAST(row_number() OVER (PARTITION BY hour ORDER BY posts DESC, hashtag) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 10
+"""
+
+STREAM_AUTHOR_SESSIONS_SQL = FIRST_LINES_CTE + r"""
+, w AS (SELECT author_id, try_strptime(written, '%Y-%m-%dT%H:%M:%S.%fZ') AS sent FROM d
+        WHERE author_id IS NOT NULL AND regexp_full_match(written, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[.]\d{1,6}Z')),
+s AS (SELECT *, coalesce(sent - lag(sent) OVER a > INTERVAL 30 MINUTE, true) AS begins FROM w WHERE sent IS NOT NULL
+      WINDOW a AS (PARTITION BY author_id ORDER BY sent)),
+n AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY author_id ORDER BY sent RANGE UNBOUNDED PRECEDING) AS nth FROM s)
+SELECT author_id, min(sent) AS started, max(sent) AS ended, count(*) AS posts FROM n GROUP BY author_id, nth
+"""
