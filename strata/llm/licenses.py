@@ -101,8 +101,8 @@ for _license, _name, _version in GNU:
             SENTENCES[f"{_license}-{_kind}-{_i}"] = _wording
             RULES += [(f"{_license}-{_kind}", [*_before, f"{_license}-{_kind}-{_i}"]) for _before in (["free"], [])]
 # Project descriptions that point to a file with the whole licence, named as it is or by a link.
-for _license, _name in {"MIT": "MIT License", "Apache-2.0": "Apache License 2.0", "ISC": "ISC License", "BSD-3-Clause": "BSD 3-Clause License",
-                        "BSD-2-Clause": "BSD 2-Clause License"}.items():
+for _license, _name in {"MIT": "MIT License", "Apache-2.0": "Apache License 2.0", "ISC": "ISC License",
+                        "BSD-3-Clause": "BSD 3-Clause License", "BSD-2-Clause": "BSD 2-Clause License"}.items():
     for _i, _file in enumerate(["LICENSE", "LICENSE.md", "LICENSE.txt"]):
         for _kind, _link in {"file": _file, "link": f"[{_file}]({_file})"}.items():
             SENTENCES[f"{_license}-{_kind}-{_i}"] = f"... licensed under the {_name} - see the {_link} file for details."
