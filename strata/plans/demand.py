@@ -19,7 +19,8 @@ log = logging.getLogger("strata")
 def _hours(start: str, end: str) -> DataFrame:
     """Every full hour from ``start`` to before ``end``."""
     spark = SparkSession.active()
-    return (spark.range(1).select(F.explode(F.sequence(wall_clock(start), wall_clock(end), F.expr("interval 1 hour"))).alias("hour"))
+    hours = F.sequence(wall_clock(start), wall_clock(end), F.expr("interval 1 hour"))
+    return (spark.range(1).select(F.explode(hours).alias("hour"))
             .filter(F.col("hour") < wall_clock(end)))
 
 
@@ -30,18 +31,20 @@ def fit_demand(pickups: DataFrame, start: str, end: str, folder: str) -> DataFra
     mean over all days is scaled by how busy the weekday is, which needs far fewer
     pickups than a mean for each hour of the week.
     """
-    slots = _hours(start, end).groupBy(F.weekday("hour").alias("weekday"), F.hour("hour").alias("of_day")).agg(F.count(F.lit(1)).alias("slots"))
-    by_day = slots.groupBy("weekday").agg((F.sum("slots") / 24).alias("days"))
+    slot = [F.weekday("hour").alias("weekday"), F.hour("hour").alias("of_day")]
+    by_day = _hours(start, end).groupBy(slot[0]).agg((F.count(F.lit(1)) / 24).alias("days"))
     total_days = by_day.agg(F.sum("days")).scalar()
-    sums = pickups.groupBy("Borough", F.weekday("hour").alias("weekday"), F.hour("hour").alias("of_day")).agg(F.sum("pickups").alias("n"))
+    sums = pickups.groupBy("Borough", *slot).agg(F.sum("pickups").alias("n"))
     all_of = sums.groupBy("Borough").agg(F.sum("n").alias("all"))
     of_day = sums.groupBy("Borough", "of_day").agg((F.sum("n") / total_days).alias("hourly"))
-    busy = (sums.groupBy("Borough", "weekday").agg(F.sum("n").alias("n")).join(F.broadcast(by_day), "weekday").join(all_of, "Borough")
+    busy = (sums.groupBy("Borough", "weekday").agg(F.sum("n").alias("n"))
+            .join(F.broadcast(by_day), "weekday").join(all_of, "Borough")
             .select("Borough", "weekday", (F.col("n") / F.col("days") / (F.col("all") / total_days)).alias("factor")))
     week = all_of.select("Borough", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
     model = (week.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("of_day"))
              .join(of_day, ["Borough", "of_day"], "left").join(busy, ["Borough", "weekday"], "left")
-             .select("Borough", "weekday", "of_day", (F.coalesce("hourly", F.lit(0.0)) * F.coalesce("factor", F.lit(0.0))).alias("expected")))
+             .select("Borough", "weekday", "of_day",
+                     (F.coalesce("hourly", F.lit(0.0)) * F.coalesce("factor", F.lit(0.0))).alias("expected")))
     model.write.parquet(folder)
     return pickups.sparkSession.read.schema("Borough string, weekday int, of_day int, expected double").parquet(folder)
 
@@ -66,7 +69,8 @@ def trip_demand_forecast(trips: DataFrame, zones: DataFrame, folder: str, start:
                                .select(F.col("LocationID").cast("bigint").alias("PULocationID"), "Borough"))
     pickup = F.col(PICKUP)
     hourly = (trips.filter((pickup >= wall_clock(start)) & (pickup < wall_clock(end)))
-              .select("trip_id", "PULocationID", F.date_trunc("hour", pickup).cast("timestamp_ntz").alias("hour")).dropDuplicates(["trip_id"])
+              .select("trip_id", "PULocationID", F.date_trunc("hour", pickup).cast("timestamp_ntz").alias("hour"))
+              .dropDuplicates(["trip_id"])
               .groupBy("PULocationID", "hour").agg(F.count(F.lit(1)).alias("n")).join(places, "PULocationID")
               .groupBy("Borough", "hour").agg(F.sum("n").alias("pickups")).checkpoint(eager=True))
     train = hourly.filter(F.col("hour") < wall_clock(split))
@@ -83,4 +87,5 @@ def trip_demand_forecast(trips: DataFrame, zones: DataFrame, folder: str, start:
 
 
 def trip_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    return trip_demand_forecast(read_table(spark, root, "trips"), read_table(spark, root, "zones"), work_dir(spark, "trip_demand_forecast"))
+    trips, zones = read_table(spark, root, "trips"), read_table(spark, root, "zones")
+    return trip_demand_forecast(trips, zones, work_dir(spark, "trip_demand_forecast"))

@@ -269,10 +269,12 @@ def _blocks(start: Column, finish: Column) -> Column:
 
     def of_level(n: Column) -> Column:
         low, high = ceil_shift(first, n), F.call_function("shiftright", last, n)
-        return F.array_compact(F.array(
-            F.when((low < high) & (F.pmod(low, F.lit(2)) == 1), F.struct(n.alias("level"), low.alias("block"), F.lit(True).alias("whole"))),
-            F.when((low < high) & (F.pmod(high, F.lit(2)) == 1),
-                   F.struct(n.alias("level"), (high - 1).alias("block"), F.lit(True).alias("whole")))))
+
+        def block(number: Column, odd: Column) -> Column:
+            return F.when((low < high) & (F.pmod(odd, F.lit(2)) == 1),
+                          F.struct(n.alias("level"), number.alias("block"), F.lit(True).alias("whole")))
+
+        return F.array_compact(F.array(block(low, low), block(high - 1, high)))
 
     ends = F.array_distinct(F.array(hour(start), last))
     partly = F.transform(ends, lambda b: F.struct(F.lit(0).alias("level"), b.alias("block"), F.lit(False).alias("whole")))
@@ -338,7 +340,8 @@ def fleet_size_daily(lines: DataFrame) -> DataFrame:
                .groupBy("organization_id", "day").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("organization_id").orderBy("day")
     end = F.date_add(daily.agg(F.max("day")).scalar(), 1)
-    totals = (changes.select("organization_id", "day", F.sum("n").over(order).alias("vehicles"), F.lead("day").over(order).alias("next"))
+    totals = (changes.select("organization_id", "day", F.sum("n").over(order).alias("vehicles"),
+                             F.lead("day").over(order).alias("next"))
               .filter("vehicles > 0").withColumn("next", F.coalesce(F.col("next"), end)))
     return totals.select("organization_id", F.explode(F.sequence(F.col("day"), F.date_sub("next", 1))).alias("day"), "vehicles")
 
@@ -373,7 +376,8 @@ def fleet_encounters(lines: DataFrame, within_km: float = 1.0, within_seconds: i
     away = great_circle_km(F.col("lat"), F.col("lng"), F.col("lat_b"), F.col("lng_b"))
     met = (own.join(near, [f"c{axis}" for axis in reach])
            .filter((F.col("id") < F.col("id_b")) & (F.abs(F.col("t") - F.col("t_b")) <= micros))
-           .select(F.col("id").alias("vehicle_a"), F.col("id_b").alias("vehicle_b"), F.greatest("at", "at_b").alias("met"), away.alias("km"))
+           .select(F.col("id").alias("vehicle_a"), F.col("id_b").alias("vehicle_b"),
+                   F.greatest("at", "at_b").alias("met"), away.alias("km"))
            .filter(F.col("km") <= within_km))
     return met.groupBy("vehicle_a", "vehicle_b").agg(F.min("met").alias("first_met"), F.max("met").alias("last_met"),
                                                      F.min("km").alias("closest_km"))

@@ -90,8 +90,8 @@ def recommend(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int = 10
     checkpoint_root(spark)
     length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda s, x: s + x * x))
     reach = users.agg(F.coalesce(F.max(length), F.lit(0.0))).first()[0]
-    ranked = assign_row_ids(movies.withColumn("most", F.col("base") + length * reach), [F.desc("most"), "movie_id"], start=0, id_col="place")
-    ranked = ranked.checkpoint(eager=True)
+    movies = movies.withColumn("most", F.col("base") + length * reach)
+    ranked = assign_row_ids(movies, [F.desc("most"), "movie_id"], start=0, id_col="place").checkpoint(eager=True)
     total = ranked.count()
     seen = rated.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
     state = (users.join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>")))
