@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.isotime import iso_utc
 from strata.functions.jsonparse import is_json
@@ -19,7 +17,7 @@ from strata.plans.posts import is_blank, parse_posts
 from strata.plans.words import UNICODE_SEPARATORS
 from strata.session import checkpoint_root, work_dir
 from strata.sources.schemas import POST_LINES
-from strata.streaming.common import file_stream, latest_batch, run_available, table_stream, write_batch
+from strata.streaming.common import batches_written, file_stream, latest_batch, run_available, table_stream, write_batch
 
 # Keyword rules of the sample job: (rule id, rule text), and the ids removed.
 SAMPLE_RULES = [("1", "dalan el"), ("2", "#rin"), ("3", "zu ner"), ("4", "ven"), ("5", "mitor ka")]
@@ -117,38 +115,49 @@ def stream_rule_filter(lines: DataFrame, rules: DataFrame | Callable[[], DataFra
 # A hashtag without its sign.
 HASHTAG = r"#([\p{L}\p{N}_]+)"
 
-# What a post adds to a count, or takes back from it.
-CHANGES = "hour string, value string, change int"
+# What a post's line adds to a count, or takes back from it.
+CHANGES = "post_id string, line_id bigint, hour string, value string, change int, batch_id bigint"
 
 
-def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest line of one post; a line that turns out to be earlier replaces what the post has added so far."""
-    known = state.get if state.exists else None
-    first = known
-    for lines in batches:
-        line = lines.loc[lines["line_id"].idxmin()]
-        if first is None or line["line_id"] < first[0]:
-            first = (int(line["line_id"]), line["hour"], line["value"])
-    if first != known:
-        state.update(first)
-        changes = [(first[1], first[2], 1)] + ([(known[1], known[2], -1)] if known else [])
-        yield pd.DataFrame([c for c in changes if c[1]], columns=["hour", "value", "change"]).astype({"change": "int32"})
+def changes_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """All changes written by :func:`first_line_changes` under ``folder``, also those of posts without a value."""
+    return spark.read.schema(CHANGES).parquet(f"{folder}/changes")
 
 
 def first_line_changes(posts: DataFrame, folder: str) -> DataFrame:
     """A stream of what each post's first line adds (``hour, value, change``), from ``post_id, line_id, hour, value``.
 
-    The first line of every post seen so far is kept in state, so a redelivered
-    post adds nothing, in whichever batch and order its lines arrive.  All
-    changes available now are written under ``folder`` and returned as a new
-    stream of files, which a second query can aggregate further.
+    The first line of every post seen so far is kept in the state of a streaming
+    aggregate, so a redelivered post adds nothing, in whichever batch and order its
+    lines arrive.  A line that turns out to be earlier replaces what its post has
+    added, which is looked up among the earlier changes.  All changes available now are
+    written under ``folder`` and returned as a new stream of files, which a
+    second query can aggregate further.
     """
-    changes = posts.groupBy("post_id").applyInPandasWithState(
-        keep_first, CHANGES, "line_id long, hour string, value string", "append", GroupStateTimeout.NoTimeout)
-    run_available(changes.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-                  .option("path", f"{folder}/changes").trigger(availableNow=True).start())
     spark = posts.sparkSession
-    return file_stream(spark, f"{folder}/changes", spark.createDataFrame([], CHANGES).schema)
+    # The current time is the same throughout a batch, also when the batch is run again.
+    line = F.struct("line_id", "read_at", "hour", "value")
+    firsts = (posts.withColumn("read_at", F.current_timestamp()).groupBy("post_id")
+              .agg(F.min(line).alias("line"), F.min("read_at").alias("since"), F.max("read_at").alias("until"))
+              .withColumn("now", F.current_timestamp()))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        changed = (batch.filter(F.col("line.read_at") == F.col("now"))
+                   .select("post_id", "line.line_id", "line.hour", "line.value", F.lit(1).alias("change"),
+                           ((F.col("since") != F.col("now")) | (F.col("until") != F.col("now"))).alias("known"))).persist()
+        changes, known = changed.drop("known"), changed.filter("known").select("post_id")
+        if not known.isEmpty():
+            earlier = changes_so_far(spark, folder).filter((F.col("batch_id") < batch_id) & (F.col("change") == 1))
+            replaced = (earlier.join(known, "post_id", "left_semi").groupBy("post_id")
+                        .agg(F.min(F.struct("line_id", "hour", "value")).alias("line")))
+            changes = changes.unionByName(replaced.select("post_id", "line.*", F.lit(-1).alias("change")))
+        write_batch(changes, f"{folder}/changes", batch_id)
+        changed.unpersist()
+
+    run_available(firsts.writeStream.outputMode("update").foreachBatch(emit)
+                  .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    changes = file_stream(spark, f"{folder}/changes", spark.createDataFrame([], CHANGES).schema)
+    return changes.filter("value != ''").select("hour", "value", "change")
 
 
 def stream_post_word_count(lines: DataFrame, folder: str) -> DataFrame:
@@ -236,14 +245,14 @@ def stream_author_sessions(lines: DataFrame, folder: str, silence: int = SILENCE
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         authors = posts_of(batch).select("author_id").distinct()
-        everything = posts_of(spark.read.schema(CHANGES).parquet(f"{folder}/first/changes"))
+        everything = posts_of(changes_so_far(spark, f"{folder}/first").filter("value != ''"))
         sessions = sessions_of(everything.join(authors, "author_id", "left_semi"), silence)
         # An author whose posts were all taken back keeps a row without a session.
         write_batch(authors.join(sessions, "author_id", "left"), f"{folder}/sessions", batch_id)
 
     run_available(changes.writeStream.foreachBatch(emit).option("checkpointLocation", f"{folder}/checkpoint")
                   .trigger(availableNow=True).start())
-    rows = spark.read.schema(f"{SESSIONS}, batch_id bigint").parquet(f"{folder}/sessions")
+    rows = batches_written(spark, f"{folder}/sessions", f"{SESSIONS}, batch_id bigint")
     latest = rows.groupBy("author_id").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(latest, ["author_id", "batch_id"]).filter("posts > 0").select("author_id", "started", "ended", "posts")
 

@@ -8,7 +8,8 @@ import os
 import re
 from collections import Counter
 
-from pyspark.sql import Window
+import pytest
+from pyspark.sql import GroupedData, Window
 from pyspark.sql import functions as F
 
 from strata.plans import posts as PB
@@ -308,3 +309,9 @@ def test_profiles_carry_over_and_late_requests_are_stale(spark, scratch):
         (2, "a", "update", "STALE", None, None, None), (5, "a", "get", "SUCCESS", *ann), (6, "a", "update", "SUCCESS", *bea),
         (7, "b", "update", "NOT_FOUND", None, None, None), (8, "a", "drop", "UNIMPLEMENTED", None, None, None),
         (7, "b", "get", "STALE", None, None, None), (9, "a", "get", "SUCCESS", *bea), (10, "b", "create", "SUCCESS", "", "", 0)], key=str)
+
+
+@pytest.mark.parametrize("job", [PS.stream_post_word_count_job])
+def test_first_lines_of_posts_need_no_python_call_each(spark, sf0001, monkeypatch, job):
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
+    assert job(spark, sf0001).count() > 0
