@@ -311,7 +311,7 @@ def test_profiles_carry_over_and_late_requests_are_stale(spark, scratch):
         (7, "b", "get", "STALE", None, None, None), (9, "a", "get", "SUCCESS", *bea), (10, "b", "create", "SUCCESS", "", "", 0)], key=str)
 
 
-@pytest.mark.parametrize("job", [PS.stream_post_word_count_job, PS.stream_trending_hashtags_job])
+@pytest.mark.parametrize("job", [PS.stream_post_word_count_job, PS.stream_trending_hashtags_job, PS.stream_author_sessions_job])
 def test_first_lines_of_posts_need_no_python_call_each(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
     assert job(spark, sf0001).count() > 0
