@@ -64,6 +64,11 @@ def stream_profile_state(requests: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(OUTCOMES).parquet(f"{folder}/outcomes").drop("batch_id")
 
 
+# Size of the request files of one batch.  Each batch has a fixed cost and looks its users up in what all
+# earlier ones left, so that batches of single small files would take longer and longer.
+BATCH_BYTES = 256 << 20
+
+
 def stream_profile_state_job(spark: SparkSession, root: str) -> DataFrame:
-    requests = table_stream(spark, root, "profile_requests", PROFILE_REQUESTS, max_files_per_trigger=1)
+    requests = table_stream(spark, root, "profile_requests", PROFILE_REQUESTS, max_bytes_per_trigger=BATCH_BYTES)
     return stream_profile_state(requests, work_dir(spark, "stream_profile_state"))

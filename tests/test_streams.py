@@ -315,3 +315,14 @@ def test_profiles_carry_over_and_late_requests_are_stale(spark, scratch):
 def test_first_lines_of_posts_need_no_python_call_each(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
     assert job(spark, sf0001).count() > 0
+
+
+def test_small_files_of_profile_requests_share_a_batch(spark, scratch, monkeypatch):
+    # Made-up requests of one user, in three files.
+    rows = [(i, None, op, "u", "n", "e", 1) for i, op in enumerate(["create", "update", "get"])]
+    (spark.createDataFrame(rows, PROFILE_REQUESTS).repartitionByRange(3, "seq")
+     .write.parquet(f"{scratch}/tables/profile_requests.parquet"))
+    monkeypatch.setattr(PRS, "work_dir", lambda spark, name: f"{scratch}/{name}")
+    assert PRS.stream_profile_state_job(spark, f"{scratch}/tables").filter("status = 'SUCCESS'").count() == 3
+    batches = spark.read.parquet(f"{scratch}/stream_profile_state/outcomes").select("batch_id").distinct()
+    assert batches.count() == 1
