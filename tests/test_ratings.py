@@ -6,8 +6,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from strata.operators import cosines
 from strata.operators.rowids import assign_row_ids
 from strata.operators.skew import keyed_pairs
 from strata.plans import ratings as R
@@ -62,6 +65,30 @@ def test_pairs_and_similarity_match_models(spark):
         assert got[k][1] == n and got[k][0] == pytest.approx(score)
 
 
+def test_similarity_of_many_small_tiles_needs_no_join(spark):
+    rows = random_ratings(seed=7, users=20, movies=40, n=600)
+    sums = (spark.createDataFrame(rows, SCHEMA).groupBy("user_id", "movie_id")
+            .agg(F.count("*").alias("n"), F.sum("rating").alias("s"), F.sum(F.col("rating") * F.col("rating")).alias("q")))
+    want = cosine_model(rows)
+    got = cosines.cosine_pairs(sums, pairs_per_tile=20)
+    assert sorted((r.movie1, r.movie2, r.num_pairs) for r in got.collect()) == sorted((*k, n) for k, (_, n) in want.items())
+    plan = R.item_cosine_similarity(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 1000])
+def test_tiles_add_up_pairs_formed_in_several_steps(monkeypatch, at_once):
+    monkeypatch.setattr(cosines, "PAIRS_AT_ONCE", at_once)
+    rows = sorted({(u, m): (u, m, r, 0) for u, m, r, _ in random_ratings(seed=9)}.values())
+    far = 1 << 61
+    for sides in (lambda m: 0, lambda m: 1 if m % 2 else -1):
+        table = pa.RecordBatch.from_pylist([{"side": sides(m), "user_id": u - far, "movie_id": m * far // 8, "n": 1, "s": r, "q": r * r}
+                                            for u, m, r, _ in rows])
+        got = {(r["movie1"] * 8 // far, r["movie2"] * 8 // far): (pytest.approx(r["score"]), r["num_pairs"])
+               for batch in cosines._tile_cosines(iter([table])) for r in batch.to_pylist()}
+        assert got == {k: v for k, v in cosine_model(rows).items() if not sides(k[0]) or sides(k[0]) != sides(k[1])}
+
+
 def test_hot_keys_are_split_without_changing_pairs(spark):
     rows = [(1, m, 1, 0) for m in range(30)] + [(2, 5, 1, 0), (2, 6, 2, 0)]
     df = spark.createDataFrame(rows, "k bigint, m bigint, r int, t bigint")
