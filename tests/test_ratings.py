@@ -89,6 +89,11 @@ def test_tiles_add_up_pairs_formed_in_several_steps(monkeypatch, at_once):
         assert got == {k: v for k, v in cosine_model(rows).items() if not sides(k[0]) or sides(k[0]) != sides(k[1])}
 
 
+def test_neighbours_of_all_movies_work_out_similarities_once(spark):
+    plan = R.item_neighbours_all(spark.createDataFrame(random_ratings(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("FlatMapGroupsInArrow") == 1
+
+
 def test_hot_keys_are_split_without_changing_pairs(spark):
     rows = [(1, m, 1, 0) for m in range(30)] + [(2, 5, 1, 0), (2, 6, 2, 0)]
     df = spark.createDataFrame(rows, "k bigint, m bigint, r int, t bigint")
