@@ -102,6 +102,21 @@ def test_hot_keys_are_split_without_changing_pairs(spark):
     assert plain == split and sum(plain.values()) == 30 * 30 + 4
 
 
+def test_rows_of_small_keys_are_shuffled_once_for_both_sides(spark):
+    pairs = keyed_pairs(spark.createDataFrame([(k % 9, k, 1) for k in range(90)], "k bigint, m bigint, r int"), "k", ["m", "r"])
+    assert len(pairs.collect()) == 9 * 10 * 10
+    ran = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("ReusedExchange") == 1
+
+
+@pytest.mark.parametrize("rows_per_side", [2, 1000])
+def test_pairs_leave_out_null_keys_and_keep_null_values_and_repeats(spark, rows_per_side):
+    rows = [(None, 1, 1), (None, 2, 2), (1, None, 1), (1, 3, None), (1, 3, None), (2, 4, 4)]
+    df = spark.createDataFrame(rows, "k bigint, m bigint, r int")
+    want = Counter((a[0], *a[1:], *b[1:]) for a in rows for b in rows if a[0] == b[0] is not None)
+    assert Counter(tuple(r) for r in keyed_pairs(df, "k", ["m", "r"], rows_per_side=rows_per_side).collect()) == want
+
+
 def test_neighbours_thresholds_are_strict(spark):
     rows = random_ratings(seed=5)
     df = spark.createDataFrame(rows, SCHEMA)
