@@ -34,8 +34,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
                 .select(F.when(forward, F.col("a")).otherwise(F.col("b")).alias("low"),
                         F.when(forward, F.col("b")).otherwise(F.col("a")).alias("high"))
                 .checkpoint(eager=True))
-    # Written once, since both ends of each edge look up their lists.
-    ahead = directed.groupBy("low").agg(F.collect_list("high").alias("ahead")).checkpoint(eager=True)
+    # Both ends of each edge look up their lists.  Grouping leaves these dealt by vertex, as both joins
+    # need them, so that one shuffle of the edges serves both; lists that were written first would be dealt anew.
+    ahead = directed.groupBy("low").agg(F.collect_list("high").alias("ahead"))
     closed = (directed.join(ahead.select(F.col("low").alias("high"), F.col("ahead").alias("_far")), "high")
               .join(ahead, "low")
               .select("low", "high", F.array_intersect("ahead", "_far").alias("third"))

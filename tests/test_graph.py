@@ -7,6 +7,7 @@ from collections import deque
 
 import pytest
 
+from strata.operators.triangles import triangle_counts
 from strata.plans import graph as G
 
 LINES = [
@@ -170,6 +171,19 @@ def test_triangles_match_all_triples(spark):
         assert r.clustering == pytest.approx(r.triangles / (r.neighbours * (r.neighbours - 1) / 2) if r.neighbours > 1 else 0)
 
 
+def test_both_ends_of_edges_share_one_shuffle_of_lists(spark):
+    counts = triangle_counts(spark.createDataFrame([(a, b) for a in range(6) for b in range(a)], "src long, dst long"))
+    assert {(r.neighbours, r.triangles) for r in counts.collect()} == {(5, 10)}
+    ran = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in ran
+
+
+def test_triangles_ignore_nulls_loops_and_repeats(spark):
+    pairs = [(1, 2), (2, 1), (1, 2), (2, 3), (3, 1), (3, 3), (None, 1), (1, None), (None, None), (4, 4)]
+    counts = triangle_counts(spark.createDataFrame(pairs, "src long, dst long"))
+    assert sorted(map(tuple, counts.collect())) == [(1, 2, 1), (2, 2, 1), (3, 2, 1)]
+
+
 def test_graph_jobs_on_no_lines(spark):
     edges = spark.createDataFrame([], "src long, dst long")
     assert G.graph_clustering(edges).collect() == []
