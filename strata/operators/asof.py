Shuffle a batch of profile requests twice instead of five times in stream_profile_state

Symptom: each batch of requests was shuffled to find late ones, and again several times to find the record that each request reads, although few users are late or busy.
Evidence: on 420,000 requests the profiler showed 95 MB of shuffle written and 95 MB read, with 18 exchanges in the largest plan. The stages that split every user's log into 4,096 ranges and carried records between these wrote about half of that.
Fix: only users who have sent a late request are looked up in the batch, and only users with more than 4,096 requests are split into ranges. Lookup tables above a million rows are joined by shuffle as before.
Effect: at 1 GB of input CPU 394 -> 394 s, shuffle 0.97 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 243 -> 236 MB; at 6 GB of input CPU 1206 -> 1104 s, shuffle 5.36 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.37 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 487 -> 439 MB; with hot keys, at 1 GB of input CPU 394 -> 380 s, shuffle 0.94 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 243 -> 236 MB.

@@ -5,30 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Order-value buckets per key: a key's rows are cut into this many ranges of
+from strata.operators.joins import bounded_broadcast
+from strata.session import checkpoint_root
+
+# Order-value buckets of a busy key: its rows are cut into this many ranges of
 # the order column, each handled by its own window partition.
 BUCKETS = 4096
 
+# Rows of one key that a single window partition handles; busy keys have more.
+ROWS_AT_ONCE = 4096
+
 
 def latest_before(rows: DataFrame, key: str, order: str, value: str, is_source: str,
-                  out: str = "latest", buckets: int = BUCKETS) -> DataFrame:
+                  out: str = "latest", buckets: int = BUCKETS, rows_at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """For every row, ``value`` of the last row before it (by ``order``) with the same
     ``key`` among rows where ``is_source`` is true; null when there is none.
 
     Step one takes the last source value within (key, bucket) windows, where a
-    bucket is a slice of the order column's range.  Step two carries each
+    bucket is a slice of the order column's range.  Keys of at most ``rows_at_once``
+    rows have a single bucket and are done.  For busy keys, step two carries each
     bucket's last source value forward over the preceding buckets of the same
     key, on a table with at most ``buckets`` rows per key, and fills the rows
     that found nothing in their own bucket.  ``order`` must be unique per key.
+
+    ``rows`` is read several times, so it should be cheap to read.
     """
+    checkpoint_root(rows.sparkSession)
     lo = rows.agg(F.min(order)).scalar()
     hi = rows.agg(F.max(order)).scalar()
     width = F.greatest((hi - lo) / F.lit(buckets), F.lit(1.0))
-    bucketed = rows.withColumn("_bucket", F.floor((F.col(order) - lo) / width).cast("int"))
+    bucket = F.floor((F.col(order) - lo) / width).cast("int")
+    busy = bounded_broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows_at_once)
+                             .select(key, F.lit(True).alias("_busy")).checkpoint(eager=True))
+    # Rows without a key or an order value are never carried to, so that they stay in buckets of their own.
+    whole = F.col("_busy").isNull() & F.col(key).isNotNull() & F.col(order).isNotNull()
+    bucketed = rows.join(busy, key, "left").withColumn("_bucket", F.when(whole, 0).otherwise(bucket)).drop("_busy")
     source_value = F.when(F.col(is_source), F.col(value))
     inside = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local", F.last(source_value, ignorenulls=True).over(inside))
-    last_in_bucket = (bucketed.groupBy(key, "_bucket")
+    last_in_bucket = (rows.join(busy, key, "left_semi").groupBy(key, bucket.alias("_bucket"))
                       .agg(F.max_by(source_value, F.when(F.col(is_source), F.col(order))).alias("_last")))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_bucket.select(key, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.joins import bounded_broadcast
 from strata.plans.profiles import profile_outcomes, profile_snapshot
 from strata.session import checkpoint_root, work_dir
 from strata.sources.schemas import PROFILE_REQUESTS
@@ -43,8 +44,11 @@ def stream_profile_state(requests: DataFrame, folder: str) -> DataFrame:
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*fields).checkpoint(eager=True)
-        known = known_users(spark, f"{folder}/state", batch.select("user_id").distinct(), batch_id).checkpoint(eager=True)
-        placed = batch.join(known.select("user_id", "last_seq"), "user_id", "left")
+        firsts = batch.groupBy("user_id").agg(F.min("seq").alias("first_seq"))
+        known = known_users(spark, f"{folder}/state", firsts.select("user_id"), batch_id).checkpoint(eager=True)
+        # Few users send late requests, so that a batch is seldom shuffled to find these.
+        behind = known.join(firsts, "user_id").filter("first_seq <= last_seq").select("user_id", "last_seq").checkpoint(eager=True)
+        placed = batch.join(bounded_broadcast(behind), "user_id", "left")
         late = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
         carried = known.filter("exists").select(
             F.col("last_seq").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit("create").alias("op"),

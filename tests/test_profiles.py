@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from strata.operators.asof import latest_before
 from strata.plans import profiles as P
 
@@ -57,6 +59,25 @@ def test_random_logs_match_the_model(spark):
     assert look == {u: ("OK" if u in store else "NOT_FOUND") for u in {r[2] for r in rows if r[1].strip().lower() == "get"}}
 
 
+def test_latest_before_carries_only_busy_keys(spark):
+    rows = [("a", o, o * 10, o % 3 == 0) for o in range(30)] + [("b", o, o * 10, o == 1) for o in range(4)]
+    df = spark.createDataFrame(rows, "k string, o bigint, v bigint, src boolean")
+    want = {(k, o): max((w for j, p, w, src in rows if src and j == k and p < o), default=None) for k, o, _, _ in rows}
+    for rows_at_once, joins in ((1, True), (10, True), (30, False)):
+        found = latest_before(df, "k", "o", "v", "src", buckets=7, rows_at_once=rows_at_once)
+        assert {(r.k, r.o): r.latest for r in found.collect()} == want
+        ran = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert ("Join" in ran) == joins
+
+
+@pytest.mark.parametrize("rows_at_once", [1, 30])
+def test_latest_before_leaves_rows_without_order_alone(spark, rows_at_once):
+    rows = [("a", None, 1, True), ("a", 5, 2, False), ("a", 6, 3, True), ("a", 6000, 4, False), (None, 1, 5, True), (None, 9000, 6, False)]
+    df = spark.createDataFrame(rows, "k string, o bigint, v bigint, src boolean")
+    got = {r.v: r.latest for r in latest_before(df, "k", "o", "v", "src", rows_at_once=rows_at_once).collect()}
+    assert got == {1: None, 2: None, 3: None, 4: 3, 5: None, 6: None}
+
+
 def test_latest_before_with_tiny_buckets(spark):
     rng = random.Random(9)
     rows = [(rng.choice("ab"), i, i * 10, rng.random() < 0.3) for i in range(300)]
